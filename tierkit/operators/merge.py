@@ -245,3 +245,54 @@ def update_where(df: DataFrame, predicate: Column | str, values: Mapping[str, ob
         new = value if isinstance(value, Column) else F.lit(value)
         updates[name] = F.when(condition, new.cast(types[name])).otherwise(F.col(f"`{name}`"))
     return df.withColumns(updates)
+
+
+def upsert_newest(batch: DataFrame, path: str, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Upserts so that, per key, the row with the greatest ``order_by`` wins, stored or new.
+
+    Batches may then arrive in any order and be replayed: the table ends the
+    same. The ordering columns are stored with the rows.
+    """
+    spark = batch.sparkSession
+    latest = latest_per_key(batch, keys, order_by)
+    if not table_exists(spark, path):
+        create_table(latest, path)
+        return read_path_table(spark, path)
+    stored = read_path_table(spark, path)
+    merged = latest_per_key(stored.unionByName(latest, allowMissingColumns=True), keys, order_by)
+    _replace_from_staging(merged, path, ())
+    return read_path_table(spark, path)
+
+
+def upsert_newest_per_group(
+    batch: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    order: str,
+    groups: Mapping[str, tuple[Sequence[str], str | None]],
+) -> DataFrame:
+    """Upserts column groups independently: each group keeps the values of its newest row.
+
+    ``groups`` maps a group name to (its columns, a boolean column telling
+    whether the row carries that group, or None when every row does). A row
+    from a source that lacks a group leaves the stored values of that group
+    alone. The table stores, per group, a struct of the winning order value and
+    the group's columns; a new group widens the table. One aggregation merges
+    stored and new rows, partially on every mapper.
+    """
+    spark = batch.sparkSession
+    states = []
+    for name, (columns, present) in groups.items():
+        state = F.struct(F.col(order).alias("order"), *[F.col(f"`{c}`") for c in columns])
+        if present is not None:
+            state = F.when(F.col(present), state)
+        states.append(state.alias(name))
+    fresh = batch.select(*keys, *states)
+    if table_exists(spark, path):
+        fresh = read_path_table(spark, path).unionByName(fresh, allowMissingColumns=True)
+    merged = fresh.groupBy(*keys).agg(*[F.max(name).alias(name) for name in groups])
+    if table_exists(spark, path):
+        _replace_from_staging(merged, path, ())
+    else:
+        create_table(merged, path)
+    return read_path_table(spark, path)
