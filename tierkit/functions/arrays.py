@@ -39,7 +39,7 @@ def sum_and_exact_product(df: DataFrame, key: str, value: str) -> DataFrame:
         F.count_if(x.isNull()).alias("n_null"),
         F.sum(x).alias("s_all"),
         F.count_if(x == 0).alias("n_zero"),
-        F.sum(F.when(x != 0, F.log2(F.abs(x)))).alias("bits"),
+        F.sum(F.when(x != 0, F.log2(F.abs(x.cast("double"))))).alias("bits"),
         F.product(x).alias("p_double"),
     )
     bits = F.coalesce(F.col("bits"), F.lit(0.0))
@@ -49,16 +49,24 @@ def sum_and_exact_product(df: DataFrame, key: str, value: str) -> DataFrame:
     needs_exact = clean & (F.col("n_zero") == 0) & ~exact_in_double & ~surely_overflows
 
     hard_keys = stats.filter(needs_exact).select(key)
+    # The product of magnitudes is built as a negative number, where -2**63 fits:
+    # each step negates the running value back to positive (NULL when that
+    # overflows, which only happens when the product overflows anyway) and
+    # multiplies by the next factor's negated magnitude.
+    negated_magnitude = F.when(x > 0, -x).otherwise(x)
     factors = df.join(hard_keys, key, "left_semi").groupBy(key).agg(
-        F.collect_list(F.when(F.abs(x) >= 2, x)).alias("big"),
-        F.count_if(x == -1).alias("n_minus_one"),
+        F.collect_list(F.when((x >= 2) | (x <= -2), negated_magnitude)).alias("big"),
+        F.count_if(x < 0).alias("n_negative"),
+    )
+    zero = F.lit(0).cast("long")
+    negative_product = F.aggregate(
+        "big", F.lit(-1).cast("long"), lambda acc, v: F.try_multiply(F.try_subtract(zero, acc), v)
     )
     exact = factors.select(
         key,
-        F.try_multiply(
-            F.aggregate("big", F.lit(1).cast("long"), lambda acc, v: F.try_multiply(acc, v)),
-            F.when(F.col("n_minus_one") % 2 == 1, F.lit(-1)).otherwise(F.lit(1)).cast("long"),
-        ).alias("p_exact"),
+        F.when(F.col("n_negative") % 2 == 1, negative_product)
+        .otherwise(F.try_subtract(zero, negative_product))
+        .alias("p_exact"),
     )
     joined = stats.join(exact, key, "left")
     product = (
