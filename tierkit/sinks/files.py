@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 # RFC 4180 quoting: fields with a comma, quote or line break are quoted and
-# quotes doubled; NULL is an empty unquoted field.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
+# quotes doubled; NULL is an empty unquoted field. Blanks around values are kept.
+CSV_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -18,7 +21,7 @@ def read_csv_text(spark, path: str, columns: list[str]) -> DataFrame:
     """Reads CSV files with a header, every column as text, empty fields as NULL."""
     schema = ", ".join(f"`{c}` string" for c in columns)
     return (
-        spark.read.options(header="true", quote='"', escape='"', multiLine="true", enforceSchema="false")
+        spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
         .schema(schema)
         .csv(path)
     )
