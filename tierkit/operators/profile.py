@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    AtomicType, BinaryType, DataType, DoubleType, FloatType, IntegralType, StringType,
+)
 
-# Relative standard deviation asked of the distinct-count sketch; a 5% bound is
-# then about five standard deviations away.
-SKETCH_RSD = 0.01
+# log2 of the HLL sketch's register count: 2**14 registers give a relative
+# standard error near 0.8%, so a 5% bound lies about six standard errors away.
+SKETCH_LG_K = 14
 # Below this estimate a column's distinct count is recounted exactly.
 EXACT_BELOW = 1000
 
@@ -33,25 +36,41 @@ def profile_columns(df: DataFrame) -> DataFrame:
     return out.select("column", "n_rows", "n_distinct", "n_null")
 
 
-def profile_columns_approx(df: DataFrame, rsd: float = SKETCH_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per column: rows and NULLs exactly, distinct values by a HyperLogLog++ sketch.
+def _sketchable(column: Column, data_type: DataType) -> Column:
+    """The value in a type the HLL sketch takes (integers, text, bytes), keeping values apart."""
+    if isinstance(data_type, (IntegralType, StringType, BinaryType)):
+        return column
+    if isinstance(data_type, (FloatType, DoubleType)):
+        # -0.0 and 0.0 are one value, as in an exact distinct count.
+        return F.when(column == 0, F.lit(0.0)).otherwise(column).cast("string")
+    if isinstance(data_type, AtomicType):
+        return column.cast("string")
+    return F.to_json(column)
 
-    One pass computes the counts and sketches. Columns whose estimate is under
-    ``exact_below`` are recounted exactly in a second pass; with so few values
-    the partial aggregation keeps that pass small.
+
+def profile_columns_approx(df: DataFrame, lg_k: int = SKETCH_LG_K, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Per column: rows and NULLs exactly, distinct values by an HLL sketch.
+
+    One pass computes the counts and one compact sketch per column; sketches
+    merge across tasks, so the pass is a single partial aggregation. Columns
+    whose estimate is under ``exact_below`` are recounted exactly in a second
+    pass; with so few values the partial aggregation keeps that pass small.
     """
     columns = df.columns
     aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for c in columns:
+    for field in df.schema.fields:
+        c = field.name
+        value = _sketchable(F.col(f"`{c}`"), field.dataType)
         aggs.append(F.count_if(F.col(f"`{c}`").isNull()).alias(f"n_null__{c}"))
-        aggs.append(F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"n_distinct_approx__{c}"))
-    stats = df.agg(*aggs)
-    first = stats.first()
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).alias(f"n_distinct_approx__{c}"))
+    df = df.persist()
+    first = df.agg(*aggs).first()
     small = [c for c in columns if first[f"n_distinct_approx__{c}"] < exact_below]
     exact: Mapping[str, int] = {}
     if small:
         exact_row = df.agg(*[F.count_distinct(F.col(f"`{c}`")).alias(c) for c in small]).first()
         exact = {c: exact_row[c] for c in small}
+    df.unpersist()
     spark = df.sparkSession
     rows = [
         (c, first["n_rows"], first[f"n_null__{c}"], exact.get(c, first[f"n_distinct_approx__{c}"]))
