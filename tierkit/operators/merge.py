@@ -108,8 +108,18 @@ def membership(column: Column, values: list) -> Column:
     return condition
 
 
+def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows of one table partition gathered into few tasks before a partitioned write.
+
+    Without it every task writes a file into every partition it holds rows of.
+    The rebalance hint lets adaptive execution split a partition that is too
+    large for one task, so a hot partition value does not serialize the write.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def _write(df: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
-    writer = df.write.mode(mode)
+    writer = _clustered(df, partition_by).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -128,7 +138,7 @@ def create_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Appends rows to a table, creating it when missing."""
-    writer = df.write.mode("append")
+    writer = _clustered(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
