@@ -145,8 +145,12 @@ def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 
 
 def read_table_at(df_like: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Reads a path table back, typing partition columns like ``df_like``."""
-    return read_path_table(df_like.sparkSession, path, _partition_types(df_like, partition_by))
+    """Reads a path table that has ``df_like``'s schema, partition columns included.
+
+    The known schema spares listing every file's footer, which a table with
+    many partitions would make slow.
+    """
+    return df_like.sparkSession.read.schema(df_like.schema).parquet(path)
 
 
 def _replace_from_staging(merged: DataFrame, path: str, partition_by: Sequence[str]) -> None:

@@ -141,3 +141,21 @@ def efficiency_tables_repair(spark: SparkSession, data_dir: str, out_dir: str |
     )
     write_csv(typed, f"{out}/csv")
     return typed
+
+
+def efficiency_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the rebuilt efficiency tables per document and per categoria, with document totals.
+
+    ``level`` is ``document`` for a document's total (``categoria`` NULL) or
+    ``categoria`` for one categoria within a document.
+    """
+    cells = _cells(spark, data_dir)
+    doc_names = cells.select("doc_id", "doc_name").distinct()
+    typed, _ = type_efficiency_rows(stitch_split_rows(cells_to_grid(cells)), doc_names)
+    per_categoria = typed.groupBy("doc_id", "categoria").agg(F.count(F.lit(1)).alias("n_rows"))
+    per_document = typed.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    return per_categoria.select(F.lit("categoria").alias("level"), "doc_id", "categoria", "n_rows").unionByName(
+        per_document.select(
+            F.lit("document").alias("level"), "doc_id", F.lit(None).cast("string").alias("categoria"), "n_rows"
+        )
+    )
