@@ -1,10 +1,9 @@
 """Zone-free timestamp parsing.
 
 Local clock readings (forecast hours, extraction times in file names) carry no
-zone. Parsing them through a zoned timestamp would shift readings that fall in
-a daylight-saving gap of the session's zone, so the fields are pulled out with
-a pattern and assembled directly into a ``timestamp_ntz``; text that does not
-match, or names an impossible time, gives NULL.
+zone. Casting text straight to ``timestamp_ntz`` reads them without ever
+passing through the session's zone, so readings in a daylight-saving gap are
+not shifted; text that does not parse gives NULL.
 """
 
 from __future__ import annotations
@@ -12,23 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Date and time fields: year, month, day, hour, minute, second with an optional
-# fraction; date and time are separated by a space, T or _, time fields by : or -.
-LOCAL_TIMESTAMP = r"(\d{4})-(\d{2})-(\d{2})[ T_](\d{2})[:-](\d{2})[:-](\d{2}(?:\.\d{1,6})?)"
+# A file-name stamp: yyyy-MM-dd_HH-mm-ss with an optional fraction.
+NAME_STAMP = r"^(\d{4}-\d{2}-\d{2})_(\d{2})-(\d{2})-(\d{2})(\.\d{1,6})?$"
 
 
-def parse_local_timestamp(text: Column, anchored: bool = True, fraction: bool = True) -> Column:
-    """A ``timestamp_ntz`` from text like ``2024-01-04 13:00:11.748418`` or ``2024-01-04_13-00-11``.
+def parse_local_timestamp(text: Column) -> Column:
+    """A ``timestamp_ntz`` from ``yyyy-MM-dd HH:mm:ss[.ffffff]`` text (or ``T`` between date and time)."""
+    return text.try_cast("timestamp_ntz")
 
-    ``anchored`` requires the whole text to be the timestamp; otherwise the
-    first timestamp inside the text is used. Without ``fraction`` the seconds'
-    fraction is ignored.
+
+def parse_name_stamp(text: Column, fraction: bool = True) -> Column:
+    """A ``timestamp_ntz`` from a file-name stamp ``yyyy-MM-dd_HH-mm-ss[.ffffff]``.
+
+    Without ``fraction`` the seconds' fraction is ignored.
     """
-    pattern = f"^{LOCAL_TIMESTAMP}$" if anchored else LOCAL_TIMESTAMP
-    part = [F.regexp_extract(text, pattern, i) for i in range(1, 7)]
-    seconds = part[5] if fraction else F.substr(part[5], F.lit(1), F.lit(2))
-    built = F.try_make_timestamp_ntz(
-        part[0].cast("int"), part[1].cast("int"), part[2].cast("int"),
-        part[3].cast("int"), part[4].cast("int"), seconds.try_cast("decimal(8,6)"),
-    )
-    return F.when(text.rlike(pattern), built)
+    replacement = "$1 $2:$3:$4$5" if fraction else "$1 $2:$3:$4"
+    canonical = F.regexp_replace(text, NAME_STAMP, replacement)
+    return F.when(text.rlike(NAME_STAMP), canonical.try_cast("timestamp_ntz"))

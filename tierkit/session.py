@@ -38,3 +38,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder path, unique to this call, under the shared folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Computes ``df`` exactly once into a Parquet table in the shared folder and reads it back.
+
+    This cuts lineage like a checkpoint, but a checkpoint of an uncached frame
+    computes it twice (once to count, once to write), which would repeat side
+    effects such as HTTP requests or file writes. The written table also
+    survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
