@@ -31,8 +31,9 @@ def brute_stitch(rows, passes=2):
     return rows
 
 
-def _stitch(spark, docs):
-    data = [(d, 1, i, cells) for d, rows in docs.items() for i, cells in enumerate(rows)]
+def _stitch(spark, docs, page_size=None):
+    size = page_size or 10**9
+    data = [(d, 1 + i // size, i % size, cells) for d, rows in docs.items() for i, cells in enumerate(rows)]
     grid = spark.createDataFrame(data, "doc_id long, page int, row int, cells array<string>")
     got = {}
     for r in stitch_split_rows(grid).orderBy("doc_id", "row_no").collect():
@@ -60,9 +61,10 @@ def test_stitch_matches_brute_force_on_patterns(spark):
             rows.append([f"{n}.{j}.{k}" for k in range(4)] if dense else [f"{n}.{j}", None, None, None])
         docs[n] = rows
     docs[999] = [[None, "x", None, None], ["y", None, None, None]]  # sparse rows led by blanks
-    got = _stitch(spark, docs)
-    for doc, rows in docs.items():
-        assert got[doc] == brute_stitch(rows), doc
+    for page_size in (None, 1, 2, 3):  # page breaks anywhere must not change the result
+        got = _stitch(spark, docs, page_size)
+        for doc, rows in docs.items():
+            assert got[doc] == brute_stitch(rows), (doc, page_size)
 
 
 def test_grid_and_parsers_match_sql(spark, data_dir):

@@ -1,8 +1,9 @@
 """Tables rebuilt from cells that a PDF extraction produced.
 
 Cells arrive as ``(doc_id, page, row, col, text)``. Row order matters in these
-tables, so every step carries explicit positions. Windows are partitioned by
-page (bounded by the page size) wherever the step is local to a page.
+tables, so every step carries explicit positions. Row windows are partitioned
+by page, which bounds them by the page size; what must cross pages travels in
+a frame of one row per page.
 """
 
 from __future__ import annotations
@@ -66,37 +67,76 @@ def _absorb(cells: Column, following: Column) -> Column:
     ).otherwise(F.concat(head, F.array(joined_last), rest))
 
 
+def _page_offsets(counts: DataFrame) -> DataFrame:
+    """Rows before each page within its document, from one row per page."""
+    before = Window.partitionBy("doc_id").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    return counts.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
+
+
 def stitch_pass(rows: DataFrame) -> DataFrame:
     """One left-to-right pass: each sparse row that is not itself absorbed absorbs the next row.
 
-    ``rows`` holds ``doc_id, pos`` (order within the document), ``cells`` and
-    ``width``. A row is sparse when more than half of the width's cells are
-    blank. Scanning in order, a sparse row absorbs its successor exactly when
-    it lies an odd number of rows after the latest dense row (or the start), so
-    the pass needs no loop: a running maximum, ``lead`` and ``lag`` decide it.
-    Rows are padded to the width afterwards.
+    ``rows`` holds ``doc_id, page, row``, ``cells`` and ``width``, ordered by
+    page then row within a document. A row is sparse when more than half of the
+    width's cells are blank. Scanning in order, a sparse row absorbs its
+    successor exactly when it lies an odd number of rows after the latest dense
+    row (or the start), so no loop is needed: a running maximum, ``lead`` and
+    ``lag`` decide it. Row windows are partitioned by page; what crosses a page
+    boundary (row offsets, the latest dense row so far, the next page's first
+    row, whether the previous page's last row absorbs) comes from a small frame
+    with one row per page. Rows are padded to the width afterwards.
     """
-    order = Window.partitionBy("doc_id").orderBy("pos")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_page = Window.partitionBy(*PAGE).orderBy("row")
+    running = in_page.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = F.size(F.filter("cells", lambda x: x.isNotNull()))
     blanks = F.greatest(F.size("cells"), F.col("width")) - filled
-    marked = rows.withColumns({
-        "rn": F.row_number().over(order) - 1,
+    local = rows.withColumns({
+        "li": F.row_number().over(in_page) - 1,
         "sparse": blanks * 2 > F.col("width"),
-        "following": F.lead("cells").over(order),
-        "has_next": F.lead(F.lit(True)).over(order).isNotNull(),
+        "following": F.lead("cells").over(in_page),
+    })
+    local = local.withColumn("local_dense", F.max(F.when(~F.col("sparse"), F.col("li"))).over(running))
+
+    pages = local.groupBy(*PAGE).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.when(~F.col("sparse"), F.col("li"))).alias("page_dense"),
+        F.max_by("cells", F.when(F.col("li") == 0, 1).otherwise(0)).alias("first_cells"),
+        F.max_by("sparse", "li").alias("last_sparse"),
+    )
+    by_page = Window.partitionBy("doc_id").orderBy("page")
+    before = by_page.rowsBetween(Window.unboundedPreceding, -1)
+    pages = _page_offsets(pages).withColumns({
+        "carry_dense": F.max(F.col("offset") + F.col("page_dense")).over(before),
+        "next_first": F.lead("first_cells").over(by_page),
+        "has_next_page": F.lead(F.lit(True)).over(by_page).isNotNull(),
+    })
+    last_pos = F.col("offset") + F.col("n") - 1
+    dense_at_end = F.coalesce(F.col("offset") + F.col("page_dense"), F.col("carry_dense"), F.lit(-1))
+    pages = pages.withColumn(
+        "last_absorbs",
+        F.col("last_sparse") & F.col("has_next_page") & (((last_pos - dense_at_end) % 2) == 1),
+    )
+    pages = pages.withColumn("prev_absorbs", F.coalesce(F.lag("last_absorbs").over(by_page), F.lit(False)))
+
+    marked = local.join(
+        pages.select(*PAGE, "n", "offset", "carry_dense", "next_first", "has_next_page", "prev_absorbs"), PAGE
+    )
+    is_last = F.col("li") == F.col("n") - 1
+    marked = marked.withColumns({
+        "pos": F.col("offset") + F.col("li"),
+        "last_dense": F.coalesce(F.col("offset") + F.col("local_dense"), F.col("carry_dense"), F.lit(-1)),
+        "following": F.when(is_last, F.col("next_first")).otherwise(F.col("following")),
+        "has_next": ~is_last | F.col("has_next_page"),
     })
     marked = marked.withColumn(
-        "last_dense", F.coalesce(F.max(F.when(~F.col("sparse"), F.col("rn"))).over(running), F.lit(-1))
+        "absorbs", F.col("sparse") & F.col("has_next") & (((F.col("pos") - F.col("last_dense")) % 2) == 1)
     )
     marked = marked.withColumn(
-        "absorbs", F.col("sparse") & F.col("has_next") & (((F.col("rn") - F.col("last_dense")) % 2) == 1)
+        "absorbed",
+        F.when(F.col("li") == 0, F.col("prev_absorbs")).otherwise(F.coalesce(F.lag("absorbs").over(in_page), F.lit(False))),
     )
-    marked = marked.withColumn("absorbed", F.coalesce(F.lag("absorbs").over(order), F.lit(False)))
     kept = marked.filter(~F.col("absorbed")).select(
-        "doc_id",
-        "pos",
-        "width",
+        *PAGE, "row", "width",
         F.when(F.col("absorbs"), _absorb(F.col("cells"), F.col("following"))).otherwise(F.col("cells")).alias("cells"),
     )
     return kept.withColumn("cells", _pad(F.col("cells"), F.col("width")))
@@ -111,13 +151,15 @@ def stitch_split_rows(grid: DataFrame, passes: int = 2) -> DataFrame:
     position after the passes) and ``cells``.
     """
     widths = grid.groupBy("doc_id").agg(F.max(F.size("cells")).alias("width"))
-    rows = grid.join(widths, "doc_id").select(
-        "doc_id", F.struct("page", "row").alias("pos"), "cells", "width"
-    )
+    rows = grid.join(widths, "doc_id").select(*PAGE, "row", "cells", "width")
     for _ in range(passes):
         rows = stitch_pass(rows)
-    numbered = rows.withColumn("row_no", F.row_number().over(Window.partitionBy("doc_id").orderBy("pos")))
-    return numbered.select("doc_id", F.col("row_no").cast("long").alias("row_no"), "cells")
+    counts = _page_offsets(rows.groupBy(*PAGE).agg(F.count(F.lit(1)).alias("n")))
+    numbered = rows.withColumn("li", F.row_number().over(Window.partitionBy(*PAGE).orderBy("row")))
+    numbered = numbered.join(counts.select(*PAGE, "offset"), PAGE)
+    return numbered.select(
+        "doc_id", (F.col("offset") + F.col("li")).cast("long").alias("row_no"), "cells"
+    )
 
 
 def split_clumped(text: Column) -> Column:
