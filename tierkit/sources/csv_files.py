@@ -91,3 +91,16 @@ def replace_first_match(line: Column, pattern: str, replacement: str) -> Column:
     """
     shifted = re.sub(r"\$(\d+)", lambda m: "$" + str(int(m.group(1)) + 1), replacement)
     return F.regexp_replace(line, f"(?s)^(.*?)(?:{pattern})", "$1" + shifted)
+
+
+def read_csv_raw(spark, path: str, **options) -> DataFrame:
+    """Reads CSV files with a header into the raw tier: every column as text, nothing inferred.
+
+    Quoting follows RFC 4180 (doubled quotes), blanks around values are kept,
+    and an empty unquoted field is NULL.
+    """
+    reader = spark.read.options(
+        header="true", inferSchema="false", quote='"', escape='"', multiLine="true",
+        ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
+    )
+    return reader.options(**options).csv(path)
