@@ -63,3 +63,24 @@ def test_odd_values_parse_to_null(spark):
     root = new_work_dir(spark, "odd_bronze")
     out = load_bronze(stream_table(spark, folder, CHANGE_SCHEMA), "raw", f"{root}/b", f"{root}/l", f"{root}/c")
     assert sorted(map(tuple, out.collect())) == [(1, None, 1), (2, None, 1), (3, 7.5, 1), (4, None, 1)]
+
+
+def test_bucketed_newest_upsert_rewrites_only_touched_buckets(spark):
+    import os
+
+    from tierkit.operators.merge import upsert_newest
+
+    def files(path):
+        return {os.path.join(r, n): os.stat(os.path.join(r, n)).st_mtime_ns
+                for r, _d, names in os.walk(path) for n in names if n.endswith(".parquet")}
+
+    path = new_work_dir(spark, "buckets")
+    base = spark.range(200).select(F.col("id").alias("k"), F.lit(1).alias("v"), F.lit("a").alias("s"))
+    upsert_newest(base, path, ["k"], ["v"], buckets=16)
+    before = files(path)
+    batch = spark.createDataFrame([(7, 2, "b"), (7, 0, "old")], "k long, v int, s string")
+    out = {r.k: (r.v, r.s) for r in upsert_newest(batch, path, ["k"], ["v"], buckets=16).collect()}
+    after = files(path)
+    assert out[7] == (2, "b") and len(out) == 200 and out[8] == (1, "a")
+    changed = {os.path.dirname(f) for f in before if after.get(f) != before[f]}
+    assert len(changed) == 1  # one bucket folder rewritten, fifteen untouched

@@ -261,21 +261,43 @@ def update_where(df: DataFrame, predicate: Column | str, values: Mapping[str, ob
     return df.withColumns(updates)
 
 
-def upsert_newest(batch: DataFrame, path: str, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+BUCKET = "_bucket"
+
+
+def key_bucket(keys: Sequence[str], buckets: int) -> Column:
+    """A stable bucket number of the key, for partitioning a keyed table into ``buckets`` parts."""
+    return F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in keys]), F.lit(buckets)).cast("int")
+
+
+def upsert_newest(
+    batch: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    buckets: int | None = None,
+) -> DataFrame:
     """Upserts so that, per key, the row with the greatest ``order_by`` wins, stored or new.
 
     Batches may then arrive in any order and be replayed: the table ends the
-    same. The ordering columns are stored with the rows.
+    same. The ordering columns are stored with the rows. With ``buckets`` the
+    table is partitioned by a hash bucket of the key, and a batch reads and
+    rewrites only the buckets its keys fall in; without it every batch
+    rewrites the whole table.
     """
     spark = batch.sparkSession
+    partition_by = [BUCKET] if buckets else []
+    if buckets:
+        batch = batch.withColumn(BUCKET, key_bucket(keys, buckets))
     latest = latest_per_key(batch, keys, order_by)
     if not table_exists(spark, path):
-        create_table(latest, path)
-        return read_path_table(spark, path)
-    stored = read_path_table(spark, path)
-    merged = latest_per_key(stored.unionByName(latest, allowMissingColumns=True), keys, order_by)
-    _replace_from_staging(merged, path, ())
-    return read_path_table(spark, path)
+        create_table(latest, path, partition_by)
+        return read_table_at(latest, path, partition_by).drop(BUCKET)
+    stored = read_table_at(latest, path, partition_by)
+    if buckets:
+        stored = filter_by_batch_values(stored, latest, [BUCKET])
+    merged = latest_per_key(stored.unionByName(latest), keys, order_by)
+    _replace_from_staging(merged, path, partition_by)
+    return read_table_at(latest, path, partition_by).drop(BUCKET)
 
 
 def upsert_newest_per_group(

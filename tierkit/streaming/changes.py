@@ -34,6 +34,8 @@ CHANGE_SCHEMA = StructType([
 EPOCH_START = dt.datetime(1990, 1, 1)
 
 HISTORY_SCHEMA = "write_id bigint, last_commit_timestamp timestamp_ntz, rows_applied bigint"
+# Hash buckets of the bronze key: a micro-batch rewrites only the buckets it touches.
+BRONZE_BUCKETS = 64
 
 
 def changes_since_version(changes: DataFrame, table: str, version: int) -> DataFrame:
@@ -59,7 +61,10 @@ def bronze_rows(changes: DataFrame) -> DataFrame:
 def apply_to_bronze(batch: DataFrame, bronze_path: str, history_path: str | None, write_id: int) -> None:
     """Upserts one batch of change rows into bronze; the newest commit of a key wins."""
     rows = bronze_rows(batch).persist()
-    upsert_newest(rows.drop("_commit_timestamp"), bronze_path, ["idx"], ["_commit_version", "_change_rank"])
+    upsert_newest(
+        rows.drop("_commit_timestamp"), bronze_path, ["idx"], ["_commit_version", "_change_rank"],
+        buckets=BRONZE_BUCKETS,
+    )
     if history_path is not None:
         entry = rows.agg(
             F.lit(write_id).cast("long").alias("write_id"),
@@ -97,7 +102,8 @@ def bronze_table(bronze_path: str) -> DataFrame:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.getActiveSession()
-    return read_path_table(spark, bronze_path).select("idx", "value", "_commit_version")
+    schema = "idx bigint, value double, _commit_version bigint, _change_rank int, _bucket int"
+    return spark.read.schema(schema).parquet(bronze_path).select("idx", "value", "_commit_version")
 
 
 def last_write_time(spark, history_path: str) -> dt.datetime:
