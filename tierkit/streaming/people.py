@@ -51,6 +51,10 @@ def people_stream(spark: SparkSession, landing_root: str, endpoint: str = "perso
     )
 
 
+# Hash buckets of the person key: a micro-batch rewrites only the buckets it touches.
+PEOPLE_BUCKETS = 16
+
+
 def upsert_people(stream: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
     """Upserts each micro-batch on uuid; the person row of the latest answer wins.
 
@@ -59,7 +63,9 @@ def upsert_people(stream: DataFrame, table_path: str, checkpoint: str) -> DataFr
     """
     drain_with(
         stream,
-        lambda batch, _id: upsert_newest(batch, table_path, ["uuid"], ["fetched_at", "request_id"]),
+        lambda batch, _id: upsert_newest(
+            batch, table_path, ["uuid"], ["fetched_at", "request_id"], buckets=PEOPLE_BUCKETS
+        ),
         checkpoint,
     )
     return read_path_table(stream.sparkSession, table_path).select(*PERSON_COLUMNS)
