@@ -66,3 +66,18 @@ def test_latest_row_per_key_aggregates_partially(spark):
     df = spark.range(100).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"), F.lit("x").alias("s"))
     plan = plan_of(latest_per_key(df, ["k"], ["v"]))
     assert "partial_max_by" in plan
+
+
+def test_results_do_not_depend_on_the_session_zone(spark, tiny_dir):
+    from tierkit.plans import forecasts
+
+    jobs = [cities.city_fetch_diff, forecasts.forecast_typed_view, reports.report_url_params,
+            forecasts.forecast_stream_flatten]
+    before = [sorted(map(str, job(spark, tiny_dir).collect())) for job in jobs]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        after = [sorted(map(str, job(spark, tiny_dir).collect())) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after

@@ -28,3 +28,8 @@ def parse_name_stamp(text: Column, fraction: bool = True) -> Column:
     replacement = "$1 $2:$3:$4$5" if fraction else "$1 $2:$3:$4"
     canonical = F.regexp_replace(text, NAME_STAMP, replacement)
     return F.when(text.rlike(NAME_STAMP), canonical.try_cast("timestamp_ntz"))
+
+
+def local_timestamp_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal of a naive ``datetime``, built from its text so no zone applies."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierkit.functions.text import normalize_text
+from tierkit.functions.times import local_timestamp_literal
 from tierkit.operators.changes import change_feed_by_version
 from tierkit.operators.merge import upsert
 from tierkit.operators.profile import profile_columns
@@ -128,8 +129,8 @@ def city_fetch_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     for day in (bounds["first"], bounds["last"]):
         start, end = _day_range(day)
         sides.append(
-            cities.filter((F.col("fetched_at") >= F.lit(start).cast("timestamp_ntz"))
-                          & (F.col("fetched_at") < F.lit(end).cast("timestamp_ntz")))
+            cities.filter((F.col("fetched_at") >= local_timestamp_literal(start))
+                          & (F.col("fetched_at") < local_timestamp_literal(end)))
             .select(*CITY_COLUMNS)
         )
     return table_diff(sides[0], sides[1], ("only_first", "only_last"))

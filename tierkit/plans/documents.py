@@ -122,14 +122,16 @@ def type_efficiency_rows(stitched: DataFrame, doc_names: DataFrame) -> tuple[Dat
 def efficiency_tables_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuilds the efficiency tables: grid, stitch, name, type; reports counts and exports CSV.
 
-    Writes below ``out_dir``: ``quarantine`` (rows longer than the layout),
-    ``row_counts`` (rows per document and per categoria) and ``csv``.
+    Writes below ``out_dir``: ``table`` (the typed rows, read back as the
+    result), ``quarantine`` (rows longer than the layout), ``row_counts`` (rows
+    per document and per categoria) and ``csv``.
     """
     out = out_dir or new_work_dir(spark, "efficiency_tables")
     cells = _cells(spark, data_dir)
     doc_names = cells.select("doc_id", "doc_name").distinct()
     typed, quarantined = type_efficiency_rows(stitch_split_rows(cells_to_grid(cells)), doc_names)
-    typed = typed.persist()
+    create_table(typed, f"{out}/table")
+    typed = spark.read.schema(typed.schema).parquet(f"{out}/table")
     create_table(quarantined.select("doc_id", "row_no", "cells"), f"{out}/quarantine")
     counts = typed.groupBy("doc_id", "categoria").agg(F.count(F.lit(1)).alias("n_rows"))
     per_doc = typed.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tierkit.functions.numbers import parse_measure
+from tierkit.functions.times import local_timestamp_literal
 from tierkit.operators.changes import filter_changes
 from tierkit.operators.merge import append_rows, upsert_newest, upsert_newest_per_group
 from tierkit.sources.tables import read_path_table, table_exists
@@ -130,7 +131,7 @@ def resume_bronze(
     applied are applied again without effect.
     """
     start = last_write_time(changes.sparkSession, history_path)
-    later = changes.filter(F.col("_commit_timestamp") >= F.lit(start).cast("timestamp_ntz"))
+    later = changes.filter(F.col("_commit_timestamp") >= local_timestamp_literal(start))
     return load_bronze(later, table, bronze_path, log_path, checkpoint_root, history_path)
 
 
