@@ -11,6 +11,8 @@ from tierkit.sources.csv_files import glob_to_regex, parse_csv_lines, replace_fi
 from tierkit.sources.tables import read_table
 
 RAW_COLUMNS = ["idx", "value", "description"]
+# Most distinct column names the raw table may gain from CSV headers.
+MAX_COLUMNS = 1000
 
 
 def latest_values_per_key(parsed: DataFrame, key: str) -> DataFrame:
@@ -21,8 +23,10 @@ def latest_values_per_key(parsed: DataFrame, key: str) -> DataFrame:
     alone, which is what upserting file after file, widening the table as new
     columns appear, would leave. Only the distinct column names are collected.
     """
-    names = sorted({n for row in parsed.select(F.explode("names").alias("n")).distinct().collect()
-                    for n in [row["n"]] if n is not None})
+    found = parsed.select(F.explode("names").alias("n")).distinct().limit(MAX_COLUMNS + 1).collect()
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"CSV headers name more than {MAX_COLUMNS} distinct columns")
+    names = sorted({row["n"] for row in found if row["n"] is not None})
     key_at = F.array_position("names", key).cast("int")
     entries = parsed.select(
         F.when(key_at > 0, F.try_element_at("values", key_at)).alias("__key"),
