@@ -84,3 +84,26 @@ def test_bucketed_newest_upsert_rewrites_only_touched_buckets(spark):
     assert out[7] == (2, "b") and len(out) == 200 and out[8] == (1, "a")
     changed = {os.path.dirname(f) for f in before if after.get(f) != before[f]}
     assert len(changed) == 1  # one bucket folder rewritten, fifteen untouched
+
+
+def test_fan_in_widens_when_the_wide_source_arrives(spark):
+    # made-up change rows for the test: the narrow table first, the wide one in a later file
+    schema = ("idx long, value string, description string, _change_type string, _commit_version long, "
+              "_commit_timestamp timestamp_ntz, source_table string")
+    import datetime as dt
+
+    t = [dt.datetime(2024, 1, 1, h) for h in range(4)]
+    narrow = spark.createDataFrame([(1, "1.5", None, "insert", 1, t[0], "raw"), (2, "2", None, "insert", 1, t[0], "raw")], schema)
+    wide = spark.createDataFrame([(2, "7", "seven", "insert", 1, t[1], "raw2"), (1, "9", "nine", "insert", 2, t[2], "raw2"),
+                                  (1, "3", None, "update_postimage", 3, t[3], "raw")], schema)
+    folder = new_work_dir(spark, "fan_src")
+    narrow.write.parquet(f"{folder}/a")
+    root = new_work_dir(spark, "fan")
+    stream = spark.readStream.schema(CHANGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder + "/*")
+    first = fan_in(stream, ("raw", "raw2"), f"{root}/bronze", f"{root}/ckpt")
+    assert "description_state" not in spark.read.parquet(f"{root}/bronze").columns
+    assert sorted(map(tuple, first.collect())) == [(1, 1.5, None, "raw"), (2, 2.0, None, "raw")]
+    wide.write.parquet(f"{folder}/b")
+    second = fan_in(stream, ("raw", "raw2"), f"{root}/bronze", f"{root}/ckpt")
+    assert "description_state" in spark.read.parquet(f"{root}/bronze").columns
+    assert sorted(map(tuple, second.collect())) == [(1, 3.0, "nine", "raw"), (2, 7.0, "seven", "raw2")]

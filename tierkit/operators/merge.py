@@ -313,21 +313,30 @@ def upsert_newest_per_group(
     whether the row carries that group, or None when every row does). A row
     from a source that lacks a group leaves the stored values of that group
     alone. The table stores, per group, a struct of the winning order value and
-    the group's columns; a new group widens the table. One aggregation merges
-    stored and new rows, partially on every mapper.
+    the group's columns. A group enters the table with the first batch that
+    carries it, widening the table; rows stored before have NULL there. One
+    aggregation merges stored and new rows, partially on every mapper.
     """
     spark = batch.sparkSession
+    optional = [name for name, (_cols, present) in groups.items() if present is not None]
+    carried = set()
+    if optional:
+        flags = batch.agg(*[F.max(F.col(groups[name][1]).cast("int")).alias(name) for name in optional]).first()
+        carried = {name for name in optional if flags[name] == 1}
     states = []
     for name, (columns, present) in groups.items():
+        if present is not None and name not in carried:
+            continue
         state = F.struct(F.col(order).alias("order"), *[F.col(f"`{c}`") for c in columns])
         if present is not None:
             state = F.when(F.col(present), state)
         states.append(state.alias(name))
     fresh = batch.select(*keys, *states)
-    if table_exists(spark, path):
+    exists = table_exists(spark, path)
+    if exists:
         fresh = read_path_table(spark, path).unionByName(fresh, allowMissingColumns=True)
-    merged = fresh.groupBy(*keys).agg(*[F.max(name).alias(name) for name in groups])
-    if table_exists(spark, path):
+    merged = fresh.groupBy(*keys).agg(*[F.max(c).alias(c) for c in fresh.columns if c not in keys])
+    if exists:
         _replace_from_staging(merged, path, ())
     else:
         create_table(merged, path)

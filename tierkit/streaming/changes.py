@@ -179,6 +179,8 @@ def fan_in(changes: DataFrame, sources: tuple[str, str], bronze_path: str, check
 
     drain_with(streams, apply, checkpoint)
     table = read_path_table(changes.sparkSession, bronze_path)
+    if "description_state" not in table.columns:
+        table = table.withColumn("description_state", F.lit(None).cast("struct<description: string>"))
     return table.select(
         "idx",
         F.col("value_state.value").alias("value"),
