@@ -169,3 +169,15 @@ def test_revenue_job_after_raw_tier_upsert(spark, tiny_dir):
         F.round(F.col("o_totalprice") * 100).cast("long").alias("c")
     ).agg(F.sum("c")).first()[0]
     assert report.agg(F.sum("price_cents")).first()[0] == expected
+
+
+def test_bucketed_upsert_matches_plain_upsert(spark, tiny_dir):
+    o = spark.read.parquet(f"{tiny_dir}/orders.parquet")
+    batch = o.filter("o_orderkey % 3 = 0").withColumn("o_totalprice", F.col("o_totalprice") + 10)
+    plain, bucketed = new_work_dir(spark, "p"), new_work_dir(spark, "b")
+    create_table(o.filter("o_orderkey % 5 <> 0"), plain)
+    upsert(o.filter("o_orderkey % 5 <> 0"), bucketed, ["o_orderkey"], buckets=8)
+    expected = sorted(upsert(batch, plain, ["o_orderkey"]).collect())
+    got = upsert(batch, bucketed, ["o_orderkey"], buckets=8)
+    assert "_bucket" not in got.columns
+    assert sorted(got.select(*o.columns).collect()) == expected
