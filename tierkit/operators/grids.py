@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierkit.session import materialize
+from tierkit.session import materialize, release
 
 PAGE = ["doc_id", "page"]
 
@@ -154,10 +154,14 @@ def stitch_split_rows(grid: DataFrame, passes: int = 2) -> DataFrame:
     """
     widths = grid.groupBy("doc_id").agg(F.max(F.size("cells")).alias("width"))
     rows = grid.join(widths, "doc_id").select(*PAGE, "row", "cells", "width")
+    stored = []
     for _ in range(passes):
         # A pass reads its input twice (rows and page summary); storing each pass
         # keeps the plan from doubling, and the grid from being rebuilt, per pass.
         rows = materialize(stitch_pass(rows), "stitch_pass")
+        stored.append(rows)
+        if len(stored) > 1:
+            release(stored[-2])
     counts = _page_offsets(rows.groupBy(*PAGE).agg(F.count(F.lit(1)).alias("n")))
     numbered = rows.withColumn("li", F.row_number().over(Window.partitionBy(*PAGE).orderBy("row")))
     numbered = numbered.join(counts.select(*PAGE, "offset"), PAGE)

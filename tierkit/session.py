@@ -51,4 +51,15 @@ def materialize(df, name: str):
     spark = df.sparkSession
     path = new_work_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    stored.stored_at = path
+    return stored
+
+
+def release(stored) -> None:
+    """Deletes the folder of a frame made by ``materialize`` once nothing reads it any more."""
+    from tierkit.storage import remove_own_folder
+
+    path = getattr(stored, "stored_at", None)
+    if path is not None:
+        remove_own_folder(path)
