@@ -31,12 +31,12 @@ def brute_stitch(rows, passes=2):
     return rows
 
 
-def _stitch(spark, docs, page_size=None):
+def _stitch(spark, docs, page_size=None, rows_per_task=10**6):
     size = page_size or 10**9
     data = [(d, 1 + i // size, i % size, cells) for d, rows in docs.items() for i, cells in enumerate(rows)]
     grid = spark.createDataFrame(data, "doc_id long, page int, row int, cells array<string>")
     got = {}
-    for r in stitch_split_rows(grid).orderBy("doc_id", "row_no").collect():
+    for r in stitch_split_rows(grid, rows_per_task=rows_per_task).orderBy("doc_id", "row_no").collect():
         got.setdefault(r.doc_id, []).append(list(r.cells))
     return got
 
@@ -62,9 +62,10 @@ def test_stitch_matches_brute_force_on_patterns(spark):
         docs[n] = rows
     docs[999] = [[None, "x", None, None], ["y", None, None, None]]  # sparse rows led by blanks
     for page_size in (None, 1, 2, 3):  # page breaks anywhere must not change the result
-        got = _stitch(spark, docs, page_size)
-        for doc, rows in docs.items():
-            assert got[doc] == brute_stitch(rows), (doc, page_size)
+        for rows_per_task in (10**6, 0):  # one window per document, and the page-by-page plan
+            got = _stitch(spark, docs, page_size, rows_per_task)
+            for doc, rows in docs.items():
+                assert got[doc] == brute_stitch(rows), (doc, page_size, rows_per_task)
 
 
 def test_grid_and_parsers_match_sql(spark, data_dir):
@@ -79,10 +80,15 @@ def test_stitch_on_document_cells_matches_brute_force(spark, data_dir):
     by_doc = {}
     for r in grid.orderBy("doc_id", "page", "row").collect():
         by_doc.setdefault(r.doc_id, []).append(list(r.cells))
+    expected = {d: brute_stitch(rows) for d, rows in by_doc.items()}
     got = {}
     for r in documents.split_row_stitch(spark, data_dir).orderBy("doc_id", "row_no").collect():
         got.setdefault(r.doc_id, []).append(list(r.cells))
-    assert got == {d: brute_stitch(rows) for d, rows in by_doc.items()}
+    assert got == expected
+    paged = {}
+    for r in stitch_split_rows(grid, rows_per_task=0).orderBy("doc_id", "row_no").collect():
+        paged.setdefault(r.doc_id, []).append(list(r.cells))
+    assert paged == expected
 
 
 def test_efficiency_tables_are_typed_and_exported(spark, data_dir):
