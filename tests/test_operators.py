@@ -68,3 +68,25 @@ def test_check_counts_flags_mismatches(spark):
     expected = spark.createDataFrame([("doc1", 148), ("doc3", 5)], "check string, n long")
     got = {r.check: (r.expected, r.actual, r.ok) for r in check_counts(actual, expected, ["check"]).collect()}
     assert got == {"doc1": (148, 148, True), "doc2": (None, 10, False), "doc3": (5, None, False)}
+
+
+def test_a_key_holding_a_third_of_the_rows(spark):
+    from tierkit.functions.arrays import sum_and_exact_product
+    from tierkit.operators.grouping import auto_group
+    from tierkit.operators.merge import latest_per_key
+
+    # key 0 holds a third of 30,000 rows; the others are spread out
+    df = spark.range(30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("k"),
+        F.col("id").alias("v"),
+        (F.col("id") % 2 + 1).alias("x"),
+    )
+    latest = {r.k: r.v for r in latest_per_key(df, ["k"], ["v"]).collect()}
+    assert latest[0] == 29997 and len(latest) == 20001
+    totals = {r.k: r.v for r in auto_group(df.select("k", "v"), dimensions=["k"]).collect()}
+    assert totals[0] == sum(range(0, 30000, 3))
+    hot = {r.k: (r.s, r.p) for r in sum_and_exact_product(df.select("k", "x"), "k", "x").collect()}
+    ones_and_twos = [i % 2 + 1 for i in range(0, 30000, 3)]
+    assert hot[0][0] == sum(ones_and_twos) and hot[0][1] is None  # 2**5000 overflows
+    diff = table_diff(df.select("k"), df.filter("k <> 0 OR v < 15000").select("k"))
+    assert [(r.side, r.k, r.n) for r in diff.collect()] == [("left", 0, 5000)]
