@@ -72,7 +72,7 @@ def test_results_do_not_depend_on_the_session_zone(spark, tiny_dir):
     from tierkit.plans import forecasts
 
     jobs = [cities.city_fetch_diff, forecasts.forecast_typed_view, reports.report_url_params,
-            forecasts.forecast_stream_flatten]
+            forecasts.forecast_stream_flatten, forecasts.forecast_landing_lateness]
     before = [sorted(map(str, job(spark, tiny_dir).collect())) for job in jobs]
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
