@@ -1,22 +1,23 @@
-"""Small file-system helpers for folders a job made itself."""
+"""Small file-system helpers for the Spark driver, resolving paths as Spark itself does."""
 
 from __future__ import annotations
 
-from pyarrow import fs as pafs
+from pyspark.sql import SparkSession
 
 
-def _resolve(path: str):
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path
+def _hadoop_path(path: str, spark: SparkSession | None = None):
+    """The path and its Hadoop file system: any scheme the session knows, or its default file system."""
+    spark = spark or SparkSession.active()
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
 
 
 def remove_own_folder(path: str) -> None:
     """Deletes a folder this job created earlier in the same run (staging data)."""
-    filesystem, inner = _resolve(path.removeprefix("file:"))
-    filesystem.delete_dir(inner)
+    filesystem, target = _hadoop_path(path)
+    filesystem.delete(target, True)
 
 
 def path_exists(path: str) -> bool:
-    filesystem, inner = _resolve(path.removeprefix("file:"))
-    return filesystem.get_file_info(inner).type != pafs.FileType.NotFound
+    filesystem, target = _hadoop_path(path)
+    return filesystem.exists(target)
