@@ -24,7 +24,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tierkit.llm.components import connected_components
 from tierkit.llm.frames import free_name
-from tierkit.llm.words import shingle_hashes, word_hashes
+from tierkit.llm.words import shingle_hashes, slices_by_bytes, word_hashes
 from tierkit.session import materialize
 
 SKETCH_SIZE = 256
@@ -61,7 +61,7 @@ def _describe_texts(sketch_size: int | None):
     """Batches of (doc_id, text) to shingle counts and set digests, with the sketch or, at size 0, the whole set."""
 
     def run(batches):
-        for batch in batches:
+        for batch in slices_by_bytes(batches):
             sets = _shingle_sets(batch["text"])
             columns = {
                 "doc_id": batch["doc_id"],
@@ -319,7 +319,7 @@ def keep_one_of_each_group(
     mark = free_name(documents, "digest")
 
     def add_digest(batches):
-        for batch in batches:
+        for batch in slices_by_bytes(batches):
             digests = pa.array([_digest(s) if len(s) else None for s in _shingle_sets(batch["text"])], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, digests], names=[*batch.schema.names, mark])
 

@@ -7,11 +7,14 @@ operations, so no Python object is made for a word.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+SLICE_BYTES = 1 << 21
 SHINGLE_WORDS = 5
 
 _LOWER = np.arange(256, dtype=np.uint64)
@@ -111,3 +114,16 @@ def shingle_hashes(words: np.ndarray, firsts: np.ndarray, size: int = SHINGLE_WO
             part[short <= place] = 0
         total += part
     return mix(total + short.astype(np.uint64)), bounds
+
+
+def slices_by_bytes(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cuts record batches into runs of rows with about ``most`` bytes of text, so that work arrays stay small."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(sizes)
+        first = 0
+        while first < len(sizes):
+            taken = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, taken + most, "right")))
+            yield batch.slice(first, last - first)
+            first = last
