@@ -27,7 +27,7 @@ from tierkit.llm.frames import free_name
 from tierkit.llm.words import shingle_hashes, slices_by_bytes, word_hashes
 from tierkit.session import materialize
 
-SKETCH_SIZE = 256
+SKETCH_SIZE = 512
 SIMILARITY_PERCENT = 75
 # Chance that the sketches of two documents as similar as the threshold share fewer hashes than are asked for.
 MISS_CHANCE = 1e-9

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tierkit.llm.mixing import mix_sources
 from tierkit.llm.near_copies import group_near_copies
+from tierkit.llm.shards import assign_shards
+from tierkit.llm.toxicity import score_toxicity, train_on
+from tierkit.session import new_work_dir
+
+N_SHARDS = 40
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +21,37 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies and whether it is the one to keep."""
     return group_near_copies(_table(spark, data_dir, "documents"))
+
+
+def _fold(folds: int, doc_id: str = "doc_id") -> Column:
+    """A document's fold, from the CRC-32 of its id as text; a null id counts as empty text."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % folds
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in one of 40 shards of nearly equal bytes; ``slot`` numbers the rows of a shard from 0."""
+    placed = assign_shards(_table(spark, data_dir, "documents"), N_SHARDS, new_work_dir(spark, "slot-map"))
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("position").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones outside fold 0 of 5."""
+    documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    scored = score_toxicity(documents, train_on(documents, labels.filter(_fold(5) != 0)))
+    return scored.select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a training mix takes of every document, in training order."""
+    return mix_sources(_table(spark, data_dir, "documents"))

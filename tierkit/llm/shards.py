@@ -71,7 +71,8 @@ def rebalance(slot_map: pd.DataFrame, n_shards: int) -> pd.DataFrame:
 
 def store_slot_map(spark: SparkSession, slot_map: pd.DataFrame, path: str, version: int) -> None:
     """Adds a version of the map to the table at ``path``; earlier versions stay readable."""
-    rows = spark.createDataFrame(slot_map[MAP_COLUMNS].astype("int64"))
+    schema = ", ".join(f"{name} long" for name in MAP_COLUMNS)
+    rows = spark.createDataFrame(slot_map[MAP_COLUMNS].astype("int64"), schema)
     rows.coalesce(1).write.mode("errorifexists").parquet(f"{path}/version={version}")
 
 

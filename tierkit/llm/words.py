@@ -21,6 +21,9 @@ _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[[0x20, *range(0x09, 0x0E)]] = False
+# ASCII letters and digits, and all bytes of other characters.
+LETTERS = np.arange(256) >= 0x80
+LETTERS[[*b"0123456789", *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
@@ -55,9 +58,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[starts[0] : starts[-1]], starts - starts[0]
 
 
-def word_bounds(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word begins and ends in the bytes; a word ends where its text ends."""
-    inside = _IN_WORD[data]
+def word_bounds(
+    data: np.ndarray, starts: np.ndarray, word_bytes: np.ndarray = _IN_WORD
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of word bytes begins and ends; a word ends where its text ends."""
+    inside = word_bytes[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     ends = inside.copy()
