@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierkit.llm import languages
+from tierkit.llm.language_model import score_texts, train_language_model
 from tierkit.llm.mixing import mix_sources
 from tierkit.llm.near_copies import group_near_copies
+from tierkit.llm.pages import extract_pages
 from tierkit.llm.shards import assign_shards
 from tierkit.llm.toxicity import score_toxicity, train_on
 from tierkit.session import new_work_dir
@@ -55,3 +58,30 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a training mix takes of every document, in training order."""
     return mix_sources(_table(spark, data_dir, "documents"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a bigram model of those outside fold 2 of 7."""
+    documents = _table(spark, data_dir, "documents")
+    model = train_language_model(documents.filter(_fold(7) != 2), new_work_dir(spark, "language-model"))
+    return score_texts(documents, model).select(
+        "doc_id",
+        (_fold(7) == 2).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    return extract_pages(_table(spark, data_dir, "pages"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from those outside fold 1 of 3."""
+    documents = _table(spark, data_dir, "documents")
+    named = languages.identify_languages(documents, languages.train_on(documents.filter(_fold(3) != 1)))
+    return named.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
