@@ -45,8 +45,11 @@ def gram_counts(texts: pa.Array) -> np.ndarray:
 
 
 def _weigh(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    vectors = np.log1p(counts) * rarity
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    """Turns counts into unit TF-IDF vectors, in place."""
+    np.log1p(counts, out=counts)
+    counts *= rarity
+    counts /= np.maximum(np.sqrt(np.einsum("ij,ij->i", counts, counts)), 1e-12)[:, None]
+    return counts
 
 
 def _cluster(vectors: np.ndarray, count: int) -> np.ndarray:
@@ -83,8 +86,10 @@ def train_centroids(texts: pa.Array, languages: list[str]) -> LanguageCentroids:
     """Fits centroids on labelled texts."""
     if not len(texts):
         return LanguageCentroids(np.ones(CELLS, np.float32), np.zeros((0, CELLS), np.float32), [])
-    counts = np.concatenate([gram_counts(texts.slice(row, ROWS_AT_ONCE)) for row in range(0, len(texts), ROWS_AT_ONCE)])
-    rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + np.float32(0.1)
+    counts = np.empty((len(texts), CELLS), np.float32)
+    for row in range(0, len(texts), ROWS_AT_ONCE):
+        counts[row : row + ROWS_AT_ONCE] = gram_counts(texts.slice(row, ROWS_AT_ONCE))
+    rarity = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))).astype(np.float32) + np.float32(0.1)
     vectors, named = _weigh(counts, rarity), np.array(languages)
     ordered = sorted(set(languages), key=lambda name: (-(named == name).sum(), name))
     centres = [_cluster(vectors[named == name], CENTROIDS) for name in ordered]

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierkit.llm import languages
+from tierkit.llm.contamination import find_items
 from tierkit.llm.language_model import score_texts, train_language_model
 from tierkit.llm.mixing import mix_sources
 from tierkit.llm.near_copies import group_near_copies
+from tierkit.llm.near_vectors import link_near_vectors
 from tierkit.llm.pages import extract_pages
 from tierkit.llm.shards import assign_shards
+from tierkit.llm.token_files import read_token_files, write_token_files
 from tierkit.llm.toxicity import score_toxicity, train_on
 from tierkit.session import new_work_dir
 
 N_SHARDS = 40
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,3 +91,23 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents")
     named = languages.identify_languages(documents, languages.train_on(documents.filter(_fold(3) != 1)))
     return named.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items."""
+    return find_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links to similar ones of its label, and the one to keep of each group."""
+    return link_near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def document_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every document's token ids stand in files written in the order of doc_id, read back from them.
+
+    The tokenizer file is taken from ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    folder = new_work_dir(spark, "token-ids")
+    return read_token_files(write_token_files(_table(spark, data_dir, "documents"), tokenizer, folder), folder)

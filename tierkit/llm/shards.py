@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tierkit.llm.frames import free_name
 from tierkit.session import materialize
 
 N_SLOTS = 8192
@@ -100,6 +101,35 @@ def _piece_of(row, pieces):
     return F.pmod(F.xxhash64(row), pieces).cast("long")
 
 
+def _identity() -> list:
+    """What a record's slot is made from: its id, its text's checksum and its size."""
+    return [F.col("doc_id"), F.coalesce(F.crc32("text"), F.lit(0)), text_size()]
+
+
+def _store_map(documents: DataFrame, n_shards: int, map_path: str, version: int, n_slots: int) -> tuple[DataFrame, DataFrame]:
+    """Measures all records, and makes and stores the slot map; returns the records' stored measures and the map."""
+    doc_id, checksum, size = _identity()
+    rows = documents.select(doc_id, size.alias("size"), checksum.alias("text_crc32"), slot_of(_identity(), n_slots).alias("slot"))
+    # Stored once: a row's number and part then stay the same in every later step.
+    rows = materialize(
+        rows.withColumns({"row": F.monotonically_increasing_id(), "part": F.spark_partition_id()}), "shard-rows"
+    )
+    spark = documents.sparkSession
+    store_slot_map(spark, make_slot_map(_slot_pieces(rows, n_shards), n_shards), map_path, version)
+    return rows, read_slot_map(spark, map_path, version)
+
+
+def _place(rows: DataFrame, slot_map: DataFrame, slot: str, row: str, shard: str) -> DataFrame:
+    """Adds the shard of each row, given its slot and number.
+
+    The map has a few thousand rows at any input size: slots, and at most 1 / PIECE_SHARE pieces a shard.
+    """
+    found = slot_map.groupBy("slot").agg(F.map_from_entries(F.collect_list(F.struct("piece", "shard"))).alias("__pieces"))
+    placed = rows.join(F.broadcast(found.withColumnRenamed("slot", "__slot")), F.col(slot) == F.col("__slot"))
+    piece = _piece_of(F.col(row), F.size("__pieces"))
+    return placed.withColumn(shard, F.element_at("__pieces", piece).cast("int")).drop("__slot", "__pieces")
+
+
 def assign_shards(
     documents: DataFrame, n_shards: int, map_path: str, version: int = 1, n_slots: int = N_SLOTS
 ) -> DataFrame:
@@ -109,30 +139,22 @@ def assign_shards(
     bytes, ``text_crc32`` (0 for a null text), ``shard``, ``position`` (0, 1, 2 ... within the
     shard) and ``virtual_slot``. Null ids and repeated rows are placed like any others.
     """
-    checksum = F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32")
-    rows = documents.select("doc_id", text_size().alias("size"), checksum)
-    rows = rows.withColumn("slot", slot_of(["doc_id", "text_crc32", "size"], n_slots))
-    # Stored once: a row's number and part then stay the same in every later step.
-    rows = materialize(
-        rows.withColumns({"row": F.monotonically_increasing_id(), "part": F.spark_partition_id()}), "shard-rows"
-    )
-    spark = documents.sparkSession
-    store_slot_map(spark, make_slot_map(_slot_pieces(rows, n_shards), n_shards), map_path, version)
-    slot_map = read_slot_map(spark, map_path, version)
-    # The map has a few thousand rows at any input size: slots, and at most 1 / PIECE_SHARE pieces a shard.
-    sizes = slot_map.select("slot", "pieces").distinct()
-    placed = rows.join(F.broadcast(sizes), "slot").withColumn("piece", _piece_of(F.col("row"), F.col("pieces")))
-    placed = placed.join(F.broadcast(slot_map.select("slot", "piece", "shard")), ["slot", "piece"])
+    rows, slot_map = _store_map(documents, n_shards, map_path, version, n_slots)
+    placed = _place(rows, slot_map, "slot", "row", "shard")
     return _number_in_shards(placed).select(
-        "doc_id",
-        "size",
-        "text_crc32",
-        F.col("shard").cast("int").alias("shard"),
-        "position",
-        F.col("slot").alias("virtual_slot"),
+        "doc_id", "size", "text_crc32", "shard", "position", F.col("slot").alias("virtual_slot")
     )
 
 
+def add_shards(documents: DataFrame, n_shards: int, map_path: str, version: int = 1, n_slots: int = N_SLOTS) -> DataFrame:
+    """``documents`` with a column ``shard`` (see ``assign_shards``); a column of that name is replaced."""
+    documents = documents.drop("shard")
+    slot, row = free_name(documents, "slot"), free_name(documents, "row")
+    _, slot_map = _store_map(documents, n_shards, map_path, version, n_slots)
+    numbered = documents.withColumns({slot: slot_of(_identity(), n_slots), row: F.monotonically_increasing_id()})
+    return _place(numbered, slot_map, slot, row, "shard").drop(slot, row)
+
+
 def _number_in_shards(placed: DataFrame) -> DataFrame:
     """Numbers the rows of each shard without gaps: within each input part first, then by the parts' counts."""
     within = Window.partitionBy("part", "shard").orderBy("row")
