@@ -26,6 +26,8 @@ EVIDENCE_CELLS = 1 << 21
 WINDOW_WORDS, WINDOW_STEP = 32, 16
 HIDDEN = 8
 EPOCHS, BATCH, LEARNING_RATE = 14, 256, 0.01
+# After these epochs the network picks anew which window of each text it learns from.
+PICK_AFTER = (0, 1, 3, 6, 10, EPOCHS - 1)
 WINDOWS_AT_ONCE = 4096
 
 
@@ -214,7 +216,7 @@ def train_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """Fits the model on labelled texts.
 
     Word evidence for training comes from the other half of the texts, so that the network learns
-    how far to trust it. Every epoch reads all windows and learns from each text's highest one.
+    how far to trust it. It learns from each text's highest window, which is picked anew as it improves.
     """
     toxic = np.asarray(toxic, np.float32)
     cells, bounds = _units(texts)
@@ -232,7 +234,7 @@ def train_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     means = {name: np.zeros_like(w) for name, w in weights.items()}
     squares = {name: np.zeros_like(w) for name, w in weights.items()}
     rng, step = np.random.default_rng(11), 0
-    for _ in range(EPOCHS if len(toxic) else 0):
+    for epoch in range(EPOCHS if len(toxic) else 0):
         highest = np.lexsort((-logits, owner))[np.searchsorted(owner, np.arange(len(toxic)))]
         for chosen in np.array_split(rng.permutation(len(toxic)), -(-len(toxic) // BATCH)):
             at = highest[chosen]
@@ -242,7 +244,8 @@ def train_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
                 squares[name] = 0.99 * squares[name] + 0.01 * slope**2
                 size = np.sqrt(squares[name] / (1 - 0.99**step)) + 1e-8
                 weights[name] = (weights[name] - LEARNING_RATE * means[name] / (1 - 0.9**step) / size).astype(np.float32)
-        logits = _score_windows(weights, words, first, length)
+        if epoch in PICK_AFTER:
+            logits = _score_windows(weights, words, first, length)
     combine = _fit_logistic(_summaries(logits, owner, len(toxic)), toxic) if len(toxic) else np.zeros(4)
     return ToxicityModel(_evidence(cells, bounds, toxic > 0), weights, combine)
 
