@@ -13,6 +13,7 @@ chunks, the bytes of the Arrow stream and the magic number, 8 bytes each.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -33,6 +34,8 @@ PLANES = 4
 FILE_BYTES = 32 << 20  # of text, for each file
 MAGIC = int.from_bytes(b"idplanes", "little")
 CACHED_PIECES = 400_000
+# White space that follows a space.
+WIDE_GAP = re.compile(r" \s")
 
 
 class Encoder:
@@ -74,7 +77,7 @@ class Encoder:
         for text in texts:
             before = len(pieces)
             if text:
-                if _has_wide_gap(text):
+                if WIDE_GAP.search(text):
                     pieces.append(text)
                 else:
                     first, *rest = text.split(" ")
@@ -96,14 +99,6 @@ class Encoder:
         return np.insert(ids, bounds[1:], END_ID), np.diff(bounds) + 1
 
 
-def _has_wide_gap(text: str) -> bool:
-    """Whether white space follows a space somewhere."""
-    return any(" " + c in text for c in _SPACES)
-
-
-_SPACES = [chr(c) for c in range(0x3001) if chr(c).isspace()]
-
-
 def pack_ids(ids: np.ndarray) -> list[bytes]:
     """The compressed byte planes of one chunk."""
     import zstandard
