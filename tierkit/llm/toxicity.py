@@ -25,9 +25,9 @@ PREFIX_BYTES = (3, 5, 7, 9)
 EVIDENCE_CELLS = 1 << 21
 WINDOW_WORDS, WINDOW_STEP = 32, 16
 HIDDEN = 8
-EPOCHS, BATCH, LEARNING_RATE = 14, 256, 0.01
-# After these epochs the network picks anew which window of each text it learns from.
-PICK_AFTER = (0, 1, 3, 6, 10, EPOCHS - 1)
+STEPS, BATCH, LEARNING_RATE = 450, 256, 0.01
+# After these steps the network picks anew which window of each text it learns from.
+PICK_AFTER = (30, 60, 120, 220, 350, STEPS)
 WINDOWS_AT_ONCE = 4096
 
 
@@ -233,19 +233,22 @@ def train_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     weights = _new_weights(words.shape[1])
     means = {name: np.zeros_like(w) for name, w in weights.items()}
     squares = {name: np.zeros_like(w) for name, w in weights.items()}
-    rng, step = np.random.default_rng(11), 0
-    for epoch in range(EPOCHS if len(toxic) else 0):
-        highest = np.lexsort((-logits, owner))[np.searchsorted(owner, np.arange(len(toxic)))]
-        for chosen in np.array_split(rng.permutation(len(toxic)), -(-len(toxic) // BATCH)):
-            at = highest[chosen]
-            step += 1
-            for name, slope in _gradients(weights, *_gather(words, first[at], length[at]), toxic[chosen]).items():
-                means[name] = 0.9 * means[name] + 0.1 * slope
-                squares[name] = 0.99 * squares[name] + 0.01 * slope**2
-                size = np.sqrt(squares[name] / (1 - 0.99**step)) + 1e-8
-                weights[name] = (weights[name] - LEARNING_RATE * means[name] / (1 - 0.9**step) / size).astype(np.float32)
-        if epoch in PICK_AFTER:
+    rng, waiting = np.random.default_rng(11), np.zeros(0, int)
+    pick = lambda: np.lexsort((-logits, owner))[np.searchsorted(owner, np.arange(len(toxic)))]
+    highest = pick()
+    for step in range(1, STEPS + 1 if len(toxic) else 1):
+        while len(waiting) < BATCH:
+            waiting = np.concatenate([waiting, rng.permutation(len(toxic))])
+        chosen, waiting = waiting[:BATCH], waiting[BATCH:]
+        at = highest[chosen]
+        for name, slope in _gradients(weights, *_gather(words, first[at], length[at]), toxic[chosen]).items():
+            means[name] = 0.9 * means[name] + 0.1 * slope
+            squares[name] = 0.99 * squares[name] + 0.01 * slope**2
+            size = np.sqrt(squares[name] / (1 - 0.99**step)) + 1e-8
+            weights[name] = (weights[name] - LEARNING_RATE * means[name] / (1 - 0.9**step) / size).astype(np.float32)
+        if step in PICK_AFTER:
             logits = _score_windows(weights, words, first, length)
+            highest = pick()
     combine = _fit_logistic(_summaries(logits, owner, len(toxic)), toxic) if len(toxic) else np.zeros(4)
     return ToxicityModel(_evidence(cells, bounds, toxic > 0), weights, combine)
 
