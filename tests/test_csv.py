@@ -3,7 +3,9 @@ import re
 from oracle import assert_matches_sql, diff_rows
 from tierkit.plans import csv_drops
 from tierkit.session import new_work_dir
-from tierkit.sources.csv_files import glob_to_regex
+from pyspark.sql import functions as F
+
+from tierkit.sources.csv_files import glob_to_regex, split_csv_fields, unquote_field
 
 
 def tokenize(line):
@@ -112,3 +114,11 @@ def test_glob_to_regex():
     assert not rx.match("landing/raw_csv/2024-07-02/b.csv")
     assert not rx.match("landing/raw_csv/2024-03-02/x/b.csv")
     assert not rx.match("landing/raw_csv/2024-03-02/b.csvx")
+
+
+def test_a_long_quoted_field_is_one_field(spark):
+    # A field made up for the test: a megabyte of commas and doubled quotes.
+    value = 'ab,""c' * 170_000
+    line = spark.createDataFrame([(f'1,"{value}",x',)], "line string")
+    fields = line.select(F.transform(split_csv_fields(F.col("line")), unquote_field).alias("f")).first().f
+    assert fields == ["1", value.replace('""', '"'), "x"]

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from oracle import assert_matches_sql
 from tierkit.functions.arrays import array_sum_product, sum_and_exact_product
 from tierkit.operators.grouping import auto_group, auto_group_sql
+from tierkit.operators import merge
 from tierkit.operators.merge import (
-    create_table, filter_by_batch_values, update_where, upsert, upsert_evolve,
+    create_table, filter_by_batch_values, update_where, upsert, upsert_evolve, upsert_newest,
 )
 from tierkit.operators.raw_tier import raw_round_trip
 from tierkit.plans import orders
@@ -103,8 +104,6 @@ def test_batch_value_filter_cross_product_nulls_and_empty(spark):
     assert filter_by_batch_values(target, empty, ["s"]).count() == 5
     with pytest.raises(Exception):
         filter_by_batch_values(target, empty, ["nope"])
-    small = sorted(r.k for r in filter_by_batch_values(target, batch, ["s"], max_literals=1).collect())
-    assert small == [1, 2, 3, 4]
 
 
 def test_update_where_keeps_rows_where_predicate_is_null(spark):
@@ -171,13 +170,48 @@ def test_revenue_job_after_raw_tier_upsert(spark, tiny_dir):
     assert report.agg(F.sum("price_cents")).first()[0] == expected
 
 
-def test_bucketed_upsert_matches_plain_upsert(spark, tiny_dir):
-    o = spark.read.parquet(f"{tiny_dir}/orders.parquet")
-    batch = o.filter("o_orderkey % 3 = 0").withColumn("o_totalprice", F.col("o_totalprice") + 10)
-    plain, bucketed = new_work_dir(spark, "p"), new_work_dir(spark, "b")
-    create_table(o.filter("o_orderkey % 5 <> 0"), plain)
-    upsert(o.filter("o_orderkey % 5 <> 0"), bucketed, ["o_orderkey"], buckets=8)
-    expected = sorted(upsert(batch, plain, ["o_orderkey"]).collect())
-    got = upsert(batch, bucketed, ["o_orderkey"], buckets=8)
-    assert "_bucket" not in got.columns
-    assert sorted(got.select(*o.columns).collect()) == expected
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Tokyo"])
+def test_upsert_keeps_other_rows_of_a_timestamp_partition(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        path = new_work_dir(spark, "t")
+        rows = lambda *values: spark.createDataFrame(values, "k int, d string, v string").withColumn("d", F.col("d").cast("timestamp_ntz"))
+        upsert(rows((1, "2024-03-10 02:30:00", "a"), (2, "2024-03-10 02:30:00", "b")), path, ["k"], partition_by=["d"])
+        out = upsert(rows((1, "2024-03-10 02:30:00", "new")), path, ["k"], partition_by=["d"])
+        assert sorted((r.k, r.v) for r in out.collect()) == [(1, "new"), (2, "b")]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_upsert_rejects_a_batch_without_all_columns(spark):
+    path = new_work_dir(spark, "t")
+    upsert(spark.createDataFrame([(1, "a", 2)], "k int, v string, w int"), path, ["k"])
+    with pytest.raises(ValueError, match="lacks"):
+        upsert(spark.createDataFrame([(1, "b")], "k int, v string"), path, ["k"])
+
+
+def test_an_interrupted_replacement_is_finished(spark, monkeypatch):
+    path = new_work_dir(spark, "t")
+    table = lambda *rows: spark.createDataFrame(rows, "k int, v string")
+    upsert(table((1, "a"), (2, "b")), path, ["k"])
+    write = merge._write
+
+    def stop_midway(df, target, partition_by, mode):
+        write(df.limit(0), target, partition_by, mode)
+        raise OSError("stopped")
+
+    monkeypatch.setattr(merge, "_write", stop_midway)
+    with pytest.raises(OSError):
+        upsert(table((3, "c")), path, ["k"])
+    monkeypatch.setattr(merge, "_write", write)
+    assert _rows(upsert(table((4, "d")), path, ["k"])) == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
+
+
+def test_newest_wins_whatever_the_order_of_batches(spark):
+    batches = [[(1, 1, "old")], [(1, 3, "new"), (2, 1, "x")], [(1, 2, "late")], [(1, 1, "old")]]
+    for order in ((0, 1, 2, 3), (1, 3, 0, 2)):
+        path = new_work_dir(spark, "t")
+        for at in order:
+            out = upsert_newest(spark.createDataFrame(batches[at], "k int, n int, v string"), path, ["k"], ["n"], partition_by=["k"])
+        assert sorted((r.k, r.v) for r in out.collect()) == [(1, "new"), (2, "x")]

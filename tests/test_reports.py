@@ -9,6 +9,7 @@ from tierkit.functions.dates import date_window_end, date_window_starts
 from tierkit.functions.urls import url_json_param
 from tierkit.operators.chains import rank_chains
 from tierkit.plans import reports
+from tierkit.session import new_work_dir
 
 
 def test_report_jobs_match_sql(spark, data_dir):
@@ -89,3 +90,18 @@ def test_rank_chains_handles_branches_dangling_links_and_cycles(spark):
     assert got[("b", "1")] == (0, True)
     assert not any(k[0] == "c" for k in got)
     assert all(got[("d", str(i))] == (i, i == 99) for i in range(100))
+
+
+def test_a_window_without_a_request_keeps_the_columns(spark, tiny_dir):
+    pages = spark.read.parquet(f"{tiny_dir}/report_pages.parquet")
+    preview = reports.preview_window(pages, "01/01/1999", "02/01/1999")
+    assert preview.columns == reports.REPORT_COLUMNS and preview.count() == 0
+
+
+def test_loading_an_old_request_again_changes_nothing(spark, tiny_dir):
+    pages = spark.read.parquet(f"{tiny_dir}/report_pages.parquet")
+    path = new_work_dir(spark, "report")
+    once = sorted(map(str, reports.backfill_report(pages, path).collect()))
+    first = pages.agg({"request_id": "min"}).first()[0]
+    again = reports.backfill_report(pages.filter(pages.request_id == first), path)
+    assert sorted(map(str, again.collect())) == once

@@ -144,42 +144,7 @@ def stitch_pass(rows: DataFrame) -> DataFrame:
     return kept.withColumn("cells", _pad(F.col("cells"), F.col("width")))
 
 
-def stitch_pass_per_document(rows: DataFrame) -> DataFrame:
-    """``stitch_pass`` with one window per document: a single sorted pass, for bounded documents.
-
-    Each document's rows are ordered in one task, which is the cheapest plan
-    when no document is large; ``stitch_pass`` is the plan for any size.
-    """
-    order = Window.partitionBy("doc_id").orderBy("page", "row")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = F.size(F.filter("cells", lambda x: x.isNotNull()))
-    blanks = F.greatest(F.size("cells"), F.col("width")) - filled
-    marked = rows.withColumns({
-        "rn": F.row_number().over(order) - 1,
-        "sparse": blanks * 2 > F.col("width"),
-        "following": F.lead("cells").over(order),
-        "has_next": F.lead(F.lit(True)).over(order).isNotNull(),
-    })
-    marked = marked.withColumn(
-        "last_dense", F.coalesce(F.max(F.when(~F.col("sparse"), F.col("rn"))).over(running), F.lit(-1))
-    )
-    marked = marked.withColumn(
-        "absorbs", F.col("sparse") & F.col("has_next") & (((F.col("rn") - F.col("last_dense")) % 2) == 1)
-    )
-    marked = marked.withColumn("absorbed", F.coalesce(F.lag("absorbs").over(order), F.lit(False)))
-    kept = marked.filter(~F.col("absorbed")).select(
-        *PAGE, "row", "width",
-        F.when(F.col("absorbs"), _absorb(F.col("cells"), F.col("following"))).otherwise(F.col("cells")).alias("cells"),
-    )
-    return kept.withColumn("cells", _pad(F.col("cells"), F.col("width")))
-
-
-# Documents with at most this many rows are ordered in one task per document;
-# larger ones use the page-by-page plan.
-ROWS_PER_DOCUMENT_TASK = 1_000_000
-
-
-def stitch_split_rows(grid: DataFrame, passes: int = 2, rows_per_task: int = ROWS_PER_DOCUMENT_TASK) -> DataFrame:
+def stitch_split_rows(grid: DataFrame, passes: int = 2) -> DataFrame:
     """Joins rows an extraction split over several lines, in ``passes`` passes.
 
     ``grid`` holds ``doc_id, page, row, cells``; rows are ordered by page and
@@ -187,21 +152,11 @@ def stitch_split_rows(grid: DataFrame, passes: int = 2, rows_per_task: int = ROW
     width is the document's widest row. Output: ``doc_id``, ``row_no`` (1-based
     position after the passes) and ``cells``.
 
-    One aggregate gives the widths and the largest document's row count. When
-    every document fits ``rows_per_task`` rows, each pass is one window per
-    document; otherwise each pass windows by page and carries what crosses
-    pages in a frame of one row per page, storing every pass.
+    Each pass windows by page and carries what crosses pages in a frame of one
+    row per page, so a long document is never ordered in one task.
     """
-    docs = grid.groupBy("doc_id").agg(F.max(F.size("cells")).alias("width"), F.count(F.lit(1)).alias("n"))
-    largest = docs.agg(F.max("n")).first()[0] or 0
-    rows = grid.join(docs.select("doc_id", "width"), "doc_id").select(*PAGE, "row", "cells", "width")
-    if largest <= rows_per_task:
-        for _ in range(passes):
-            rows = stitch_pass_per_document(rows)
-        numbered = rows.withColumn(
-            "row_no", F.row_number().over(Window.partitionBy("doc_id").orderBy("page", "row"))
-        )
-        return numbered.select("doc_id", F.col("row_no").cast("long").alias("row_no"), "cells")
+    widths = grid.groupBy("doc_id").agg(F.max(F.size("cells")).alias("width"))
+    rows = grid.join(widths, "doc_id").select(*PAGE, "row", "cells", "width")
     stored = []
     for _ in range(passes):
         # A pass reads its input twice (rows and page summary); storing each pass

@@ -5,25 +5,24 @@ rows the batch does not touch, a union adds the batch. Only the partitions that
 occur in the batch are read and rewritten when the table is partitioned, so the
 cost of a small batch does not grow with the table. The merged rows are staged
 first and then written over the target, because Spark cannot overwrite a path it
-is reading. This assumes one writer at a time and is not atomic across
-partitions.
+is reading. Where the staged rows lie is recorded beside the table until they
+are written, and the next upsert finishes a replacement that was interrupted.
+This assumes one writer at a time and is not atomic across partitions.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
-from tierkit.session import new_work_dir
+from tierkit.functions.times import local_timestamp_literal
+from tierkit.session import materialize, new_work_dir, release
 from tierkit.sources.tables import read_path_table, table_exists
-from tierkit.storage import remove_own_folder
-
-# Above this many distinct values, a batch column scopes the target by a
-# semi join instead of a literal list in the scan filter.
-MAX_LITERAL_VALUES = 10_000
+from tierkit.storage import read_text, remove_own_folder, write_text
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -53,49 +52,34 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return picked.select(*[F.col(f"`{k}`") for k in keys], "__row.*").select(*df.columns)
 
 
-def batch_value_conditions(
-    batch: DataFrame,
-    columns: Sequence[str],
-    max_literals: int = MAX_LITERAL_VALUES,
-) -> list[tuple[str, list | DataFrame]]:
-    """The batch's distinct values of each column, computed once per column.
-
-    Small value sets come back as Python lists, to become literal filters that
-    reach the Parquet scan and prune partitions. Larger ones stay distributed as
-    a one-column frame for a semi join.
+def filter_by_batch_values(target: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Target rows whose value in every column is one of the batch's values there.
+
+    A NULL in the batch admits NULL. Columns are independent, so every
+    combination of the values passes. An empty batch sets no condition.
     """
-    batch.select(*columns).schema  # fail early on an unknown column
-    conditions = []
+    if not batch.select(*columns).take(1):
+        return target
+    out = target
     for name in columns:
-        values = batch.select(F.col(f"`{name}`")).distinct()
-        head = values.limit(max_literals + 1).collect()
-        if len(head) <= max_literals:
-            conditions.append((name, [r[0] for r in head]))
-        else:
-            conditions.append((name, values))
-    return conditions
+        values = batch.select(F.col(f"`{name}`").alias("__value")).distinct()
+        out = out.join(values, out[f"`{name}`"].eqNullSafe(values["__value"]), "left_semi")
+    return out
 
 
-def filter_by_batch_values(
-    target: DataFrame,
-    batch: DataFrame,
-    columns: Sequence[str],
-    max_literals: int = MAX_LITERAL_VALUES,
-) -> DataFrame:
-    """Target rows whose value in every column is one of the batch's values there.
+def filter_partitions(target: DataFrame, batch: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Target rows in the partitions of the batch, as literal filters that prune the scan.
 
-    A NULL in the batch admits NULL. Columns are independent, so every
-    combination of the values passes. An empty batch sets no condition.
+    The values collected are partition names, of which a table has no more than the Spark driver lists anyway.
     """
     out = target
-    for name, values in batch_value_conditions(batch, columns, max_literals):
-        if isinstance(values, list):
-            if not values:
-                continue
+    for name in partition_by:
+        column = batch.schema[name]
+        values = [row[0] for row in batch.select(F.col(f"`{name}`")).distinct().collect()]
+        if isinstance(column.dataType, TimestampNTZType):
+            values = [None if value is None else local_timestamp_literal(value) for value in values]
+        if values:
             out = out.filter(membership(F.col(f"`{name}`"), values))
-        else:
-            other = values.withColumnRenamed(name, "__value")
-            out = out.join(other, out[f"`{name}`"].eqNullSafe(other["__value"]), "left_semi")
     return out
 
 
@@ -153,15 +137,38 @@ def read_table_at(df_like: DataFrame, path: str, partition_by: Sequence[str] = (
     return df_like.sparkSession.read.schema(df_like.schema).parquet(path)
 
 
+def _replacement_note(path: str) -> str:
+    return f"{path.rstrip('/')}._replacing"
+
+
 def _replace_from_staging(merged: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Stages the merged rows, notes where, writes them over the table and clears the note."""
     spark = merged.sparkSession
     staging = new_work_dir(spark, "staging")
     merged.write.parquet(staging)
-    staged = spark.read.schema(merged.schema).parquet(staging)
-    _write(staged, path, partition_by, "overwrite")
+    write_text(_replacement_note(path), "\n".join([staging, merged.schema.json(), *partition_by]))
+    _write(spark.read.schema(merged.schema).parquet(staging), path, partition_by, "overwrite")
+    write_text(_replacement_note(path), "")
     remove_own_folder(staging)
 
 
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Writes staged rows over the table again if an earlier replacement was interrupted."""
+    noted = read_text(_replacement_note(path))
+    if noted:
+        staging, schema, *partition_by = noted.split("\n")
+        staged = spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(staging)
+        _write(staged, path, partition_by, "overwrite")
+        write_text(_replacement_note(path), "")
+
+
+def _check_columns(spark: SparkSession, batch: DataFrame, path: str) -> None:
+    """Raises when the table has columns that the batch lacks, since replaced rows would lose them."""
+    missing = [name for name in spark.read.parquet(path).columns if name not in batch.columns]
+    if missing:
+        raise ValueError(f"the batch lacks the table's columns {missing}; upsert_evolve keeps their values")
+
+
 BUCKET = "_bucket"
 
 
@@ -176,7 +183,6 @@ def upsert(
     keys: Sequence[str],
     partition_by: Sequence[str] = (),
     order_by: Sequence[str] | None = None,
-    buckets: int | None = None,
 ) -> DataFrame:
     """Upserts ``batch`` into the Parquet table at ``path`` and returns the table.
 
@@ -184,7 +190,8 @@ def upsert(
     all other rows are kept. Keys compare with ``=``, so a NULL key never
     matches. Without ``order_by`` a batch holding a key twice is rejected; with
     it, the row with the greatest ordering values wins. The table is created on
-    the first call.
+    the first call. A batch that lacks columns of the table is rejected. The
+    batch is computed once.
 
     With ``partition_by``, matching is scoped to the partitions present in the
     batch: the partition columns join the key, only those partitions are read,
@@ -192,23 +199,25 @@ def upsert(
     old row and gains the new one.
     """
     spark = batch.sparkSession
-    keys = list(keys)
-    partition_by = list(partition_by)
+    match_on = [*keys, *[p for p in partition_by if p not in keys]]
+    finish_replacement(spark, path)
+    exists = table_exists(spark, path)
+    if exists:
+        _check_columns(spark, batch, path)
     if order_by:
-        batch = latest_per_key(batch, keys + [p for p in partition_by if p not in keys], order_by)
-    else:
-        assert_unique_keys(batch, keys + [p for p in partition_by if p not in keys])
-    if not table_exists(spark, path):
+        batch = latest_per_key(batch, match_on, order_by)
+    batch = materialize(batch, "upsert-batch")
+    if not order_by:
+        assert_unique_keys(batch, match_on)
+    if not exists:
         create_table(batch, path, partition_by)
-        return read_table_at(batch, path, partition_by)
-    target = read_table_at(batch, path, partition_by)
-    match_on = keys + [p for p in partition_by if p not in keys]
-    if partition_by:
-        target = filter_by_batch_values(target, batch, partition_by)
-    kept = target.join(batch.select(*match_on), match_on, "left_anti")
-    merged = kept.unionByName(batch.select(*target.columns))
-    _replace_from_staging(merged, path, partition_by)
-    return read_table_at(batch, path, partition_by)
+    else:
+        target = filter_partitions(read_table_at(batch, path, partition_by), batch, partition_by)
+        kept = target.join(batch.select(*match_on), match_on, "left_anti")
+        _replace_from_staging(kept.unionByName(batch.select(*target.columns)), path, partition_by)
+    table = read_table_at(batch, path, partition_by)
+    release(batch)
+    return table
 
 
 def upsert_evolve(batch: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
@@ -221,13 +230,14 @@ def upsert_evolve(batch: DataFrame, path: str, keys: Sequence[str]) -> DataFrame
     """
     spark = batch.sparkSession
     keys = list(keys)
+    finish_replacement(spark, path)
+    batch = materialize(batch, "upsert-batch")
     assert_unique_keys(batch, keys)
     if not table_exists(spark, path):
         create_table(batch, path)
-        return read_path_table(spark, path)
-    target = read_path_table(spark, path)
-    merged = evolve_merge(target, batch, keys)
-    _replace_from_staging(merged, path, ())
+    else:
+        _replace_from_staging(evolve_merge(read_path_table(spark, path), batch, keys), path, ())
+    release(batch)
     return read_path_table(spark, path)
 
 
@@ -276,29 +286,33 @@ def upsert_newest(
     keys: Sequence[str],
     order_by: Sequence[str],
     buckets: int | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Upserts so that, per key, the row with the greatest ``order_by`` wins, stored or new.
 
     Batches may then arrive in any order and be replayed: the table ends the
-    same. The ordering columns are stored with the rows. With ``buckets`` the
-    table is partitioned by a hash bucket of the key, and a batch reads and
-    rewrites only the buckets its keys fall in; without it every batch
-    rewrites the whole table.
+    same. The ordering columns are stored with the rows. The table can be
+    partitioned by columns of the key, or with ``buckets`` by a hash bucket of
+    it; a batch then reads and rewrites only the partitions its keys fall in.
+    Without either every batch rewrites the whole table.
     """
     spark = batch.sparkSession
-    partition_by = [BUCKET] if buckets else []
+    partition_by = list(partition_by)
+    if not set(partition_by) <= set(keys):
+        raise ValueError("partition columns must belong to the key")
     if buckets:
         batch = batch.withColumn(BUCKET, key_bucket(keys, buckets))
-    latest = latest_per_key(batch, keys, order_by)
+        partition_by.append(BUCKET)
+    finish_replacement(spark, path)
+    latest = materialize(latest_per_key(batch, keys, order_by), "upsert-batch")
     if not table_exists(spark, path):
         create_table(latest, path, partition_by)
-        return read_table_at(latest, path, partition_by).drop(BUCKET)
-    stored = read_table_at(latest, path, partition_by)
-    if buckets:
-        stored = filter_by_batch_values(stored, latest, [BUCKET])
-    merged = latest_per_key(stored.unionByName(latest), keys, order_by)
-    _replace_from_staging(merged, path, partition_by)
-    return read_table_at(latest, path, partition_by).drop(BUCKET)
+    else:
+        stored = filter_partitions(read_table_at(latest, path, partition_by), latest, partition_by)
+        _replace_from_staging(latest_per_key(stored.unionByName(latest), keys, order_by), path, partition_by)
+    table = read_table_at(latest, path, partition_by).drop(BUCKET)
+    release(latest)
+    return table
 
 
 def upsert_newest_per_group(
@@ -333,6 +347,7 @@ def upsert_newest_per_group(
             state = F.when(F.col(present), state)
         states.append(state.alias(name))
     fresh = batch.select(*keys, *states)
+    finish_replacement(spark, path)
     exists = table_exists(spark, path)
     if exists:
         fresh = read_path_table(spark, path).unionByName(fresh, allowMissingColumns=True)

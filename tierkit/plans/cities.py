@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tierkit.functions.text import normalize_text
 from tierkit.functions.times import local_timestamp_literal
 from tierkit.operators.changes import change_feed_by_version
-from tierkit.operators.merge import upsert
+from tierkit.operators.merge import upsert_newest
 from tierkit.operators.profile import profile_columns
 from tierkit.operators.raw_tier import nullify_sentinels, to_raw_strings
 from tierkit.operators.sets import table_diff
@@ -26,12 +26,13 @@ def refresh_city_dimension(city_rows: DataFrame, table_path: str) -> DataFrame:
     """Loads fetched city rows as text into the city dimension, upserting on id.
 
     Every column becomes text and the missing-value spellings NULL. Fetches
-    apply in time order, so each id ends with the row of its latest fetch; ids
-    absent from later fetches keep their last row. The text ``fetched_at``
+    apply in time order, so each id ends with the row of its latest fetch, also
+    when an earlier one is loaded again; ids absent from later fetches keep
+    their last row. The text ``fetched_at``
     orders correctly because Spark prints timestamps with fixed-width fields.
     """
     raw = nullify_sentinels(to_raw_strings(city_rows))
-    table = upsert(raw, table_path, ["id"], order_by=["fetched_at"])
+    table = upsert_newest(raw, table_path, ["id"], ["fetched_at"])
     return table.select(*CITY_COLUMNS)
 
 

@@ -11,8 +11,6 @@ from tierkit.sources.csv_files import glob_to_regex, parse_csv_lines, replace_fi
 from tierkit.sources.tables import read_table
 
 RAW_COLUMNS = ["idx", "value", "description"]
-# Most distinct column names the raw table may gain from CSV headers.
-MAX_COLUMNS = 1000
 
 
 def latest_values_per_key(parsed: DataFrame, key: str) -> DataFrame:
@@ -21,11 +19,9 @@ def latest_values_per_key(parsed: DataFrame, key: str) -> DataFrame:
     Files apply in landing order, then path order; within a file the last line
     of a key wins. A file without some column leaves that column's stored value
     alone, which is what upserting file after file, widening the table as new
-    columns appear, would leave. Only the distinct column names are collected.
+    columns appear, would leave. Only the column names of the table are collected.
     """
-    found = parsed.select(F.explode("names").alias("n")).distinct().limit(MAX_COLUMNS + 1).collect()
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"CSV headers name more than {MAX_COLUMNS} distinct columns")
+    found = parsed.select(F.explode("names").alias("n")).distinct().collect()
     names = sorted({row["n"] for row in found if row["n"] is not None})
     key_at = F.array_position("names", key).cast("int")
     entries = parsed.select(
@@ -70,12 +66,13 @@ def replace_in_lines(lines: DataFrame, glob: str, pattern: str, replacement: str
     """Replaces the first match on every line of the files matching ``glob``; writes edited copies.
 
     The copies go below ``out_path``, one folder per source path, with lines in
-    their original order; the inputs are not touched. Returns the edited lines.
+    their original order; the inputs are not touched. A long file is edited by
+    several tasks, and its folder holds their parts in order. Returns the edited lines.
     """
     matching = lines.filter(F.col("path").rlike(glob_to_regex(glob)))
     edited = matching.select("path", "line_no", replace_first_match(F.col("line"), pattern, replacement).alias("line"))
     (
-        edited.repartition("path").sortWithinPartitions("path", "line_no")
+        edited.repartitionByRange("path", "line_no").sortWithinPartitions("path", "line_no")
         .select("path", "line").write.partitionBy("path").text(out_path)
     )
     return edited

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One CSV field: a quoted field (quotes doubled inside) or unquoted text up to
-# the next comma, starting at the line start or after a comma.
-CSV_FIELD = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)(?=,|$)'
+# the next comma, starting at the line start or after a comma. The possessive
+# parts match without a stack frame per character, so a field may be long.
+CSV_FIELD = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*)(?=,|$)'
 BYTE_ORDER_MARK = "﻿"
 
 

@@ -31,9 +31,9 @@ def read_query_in_ranges(spark: SparkSession, url: str, query: str, column: str,
     bounds_query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM ({query}) q) b"
     bounds = spark.read.jdbc(url, bounds_query, properties=props).first()
     subquery = f"({query}) q"
-    if bounds is None or bounds["lo"] is None:
+    if bounds is None or bounds[0] is None:
         return spark.read.jdbc(url, subquery, properties=props)
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    lo, hi = int(bounds[0]), int(bounds[1])
     return spark.read.jdbc(
         url, subquery, column=column, lowerBound=lo, upperBound=hi + 1,
         numPartitions=max(1, partitions), properties=props,

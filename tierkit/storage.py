@@ -21,3 +21,23 @@ def remove_own_folder(path: str) -> None:
 def path_exists(path: str) -> bool:
     filesystem, target = _hadoop_path(path)
     return filesystem.exists(target)
+
+
+def write_text(path: str, text: str) -> None:
+    """Writes a small text file, replacing its content."""
+    filesystem, target = _hadoop_path(path)
+    stream = filesystem.create(target, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+
+
+def read_text(path: str) -> str:
+    """The content of a small text file; empty when there is none."""
+    filesystem, target = _hadoop_path(path)
+    if not filesystem.exists(target):
+        return ""
+    size = filesystem.getFileStatus(target).getLen()
+    stream = filesystem.open(target)
+    content = bytes(stream.readNBytes(int(size)))
+    stream.close()
+    return content.decode()

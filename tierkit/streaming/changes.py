@@ -72,6 +72,9 @@ def apply_to_bronze(batch: DataFrame, bronze_path: str, history_path: str | None
             F.max("_commit_timestamp").alias("last_commit_timestamp"),
             F.count(F.lit(1)).alias("rows_applied"),
         ).filter("rows_applied > 0")
+        if table_exists(batch.sparkSession, history_path):  # a replayed batch is listed already
+            listed = batch.sparkSession.read.schema(entry.schema).parquet(history_path)
+            entry = entry.join(listed.select("write_id"), "write_id", "left_anti").select(*entry.columns)
         append_rows(entry, history_path)
     rows.unpersist()
 
