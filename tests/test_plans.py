@@ -5,7 +5,7 @@ import io
 
 from pyspark.sql import functions as F
 
-from tierkit.operators.merge import create_table, filter_by_batch_values, read_table_at
+from tierkit.operators.merge import create_table, filter_partitions, read_table_at
 from tierkit.plans import cities, orders, raw_changes, reports
 from tierkit.session import new_work_dir
 
@@ -22,16 +22,16 @@ def test_partition_scope_prunes_the_target_scan(spark, data_dir):
     path = new_work_dir(spark, "plan")
     create_table(o, path, ["o_orderstatus"])
     batch = o.filter("o_orderkey % 97 = 0 AND o_orderstatus = 'F'")
-    scoped = filter_by_batch_values(read_table_at(o, path, ["o_orderstatus"]), batch, ["o_orderstatus"])
+    scoped = filter_partitions(read_table_at(o, path, ["o_orderstatus"]), batch, ["o_orderstatus"])
     plan = plan_of(scoped)
     scan = plan.split("PartitionFilters: ", 1)[1].split("\n", 1)[0]
     assert scan.startswith("[isnotnull(o_orderstatus") and "= F)" in scan
 
 
-def test_batch_values_are_pushed_to_the_scan(spark, data_dir):
+def test_partition_values_are_pushed_to_the_scan(spark, data_dir):
     o = spark.read.parquet(f"{data_dir}/orders.parquet")
     batch = o.filter("o_orderkey % 1000 = 0")
-    plan = plan_of(filter_by_batch_values(o, batch, ["o_orderstatus", "o_orderdate"]))
+    plan = plan_of(filter_partitions(o, batch, ["o_orderstatus", "o_orderdate"]))
     # Spark pushes the text column's IN into Parquet; the timestamp_ntz IN runs right after the scan.
     assert "PushedFilters: [In(o_orderstatus" in plan and "o_orderdate#" in plan.split("Filter", 1)[1]
 
