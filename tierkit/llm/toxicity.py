@@ -221,7 +221,7 @@ def train_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     toxic = np.asarray(toxic, np.float32)
     cells, bounds = _units(texts)
     words = np.zeros((len(cells), 1 + len(PREFIX_BYTES)), np.float32)
-    half = np.arange(len(toxic)) % 2 == 0
+    half = np.random.default_rng(5).permutation(len(toxic)) % 2 == 0
     in_half = np.repeat(half, np.diff(bounds))
     for side in (True, False):
         own, counts = cells[in_half == side], np.diff(bounds)[half == side]
