@@ -94,3 +94,13 @@ def test_efficiency_tables_are_typed_and_exported(spark, data_dir):
     assert out.schema["efeito_estufa_etanol_co2_fossil_g_km"].dataType.simpleString() == "bigint"
     assert out.filter(F.col("year").isNull()).count() == 0
     assert out.filter(F.col("efeito_estufa_etanol_co2_fossil_g_km").isNull()).count() == 0
+
+
+def test_cells_within_takes_pages_and_an_area(spark):
+    from tierkit.operators.grids import cells_within
+
+    cells = spark.range(4 * 3 * 3).selectExpr(
+        "1 AS doc_id", "int(id / 9) + 1 AS page", "int(id / 3) % 3 AS row", "int(id % 3) AS col", "'x' AS text")
+    some = cells_within(cells, pages=(2, 3), rows=(1, 2), columns=(0, 0))
+    assert sorted((r.page, r.row, r.col) for r in some.collect()) == [(2, 1, 0), (2, 2, 0), (3, 1, 0), (3, 2, 0)]
+    assert cells_within(cells).count() == 36

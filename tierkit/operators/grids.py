@@ -20,6 +20,23 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (text == "")
 
 
+def cells_within(
+    cells: DataFrame,
+    pages: tuple[int, int] | None = None,
+    rows: tuple[int, int] | None = None,
+    columns: tuple[int, int] | None = None,
+) -> DataFrame:
+    """The cells of some pages and of an area on each page; every range includes both its ends.
+
+    A document may hold other tables before, after or beside the wanted one. A
+    range that is not given takes all.
+    """
+    for name, wanted in (("page", pages), ("row", rows), ("col", columns)):
+        if wanted is not None:
+            cells = cells.filter(F.col(name).between(*wanted))
+    return cells
+
+
 def cells_to_grid(cells: DataFrame, header_rows: int = 3) -> DataFrame:
     """Rows of each page with blank rows, blank columns and header rows dropped.
 
