@@ -36,6 +36,13 @@ def test_pieces_give_the_same_ids():
         assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == plain_ids(TEXTS)
 
 
+def test_pieces_are_encoded_alone_where_bytes_do_not_tell_them_apart():
+    encoder = Encoder(tokenizer_file())
+    encoder.token_bytes[:] = 1
+    ids, _ = encoder.encode(TEXTS)
+    assert ids.tolist() == sum(plain_ids(TEXTS), [])
+
+
 @pytest.mark.parametrize("high", [1, 50_000, 2**32 - 1])
 def test_planes_round_trip(high):
     ids = np.random.default_rng(1).integers(0, high, 1001, dtype=np.uint32)

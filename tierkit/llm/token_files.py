@@ -16,9 +16,11 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +36,21 @@ PLANES = 4
 FILE_BYTES = 32 << 20  # of text, for each file
 MAGIC = int.from_bytes(b"idplanes", "little")
 CACHED_PIECES = 400_000
+RUN_PIECES = 256  # new words encoded as one text
 # White space that follows a space.
 WIDE_GAP = re.compile(r" \s")
 
 
+def _token_bytes(tokenizer) -> np.ndarray:
+    """How many bytes of text each id of a byte-level tokenizer stands for; its tokens spell a byte as a character."""
+    sizes = np.zeros(max(tokenizer.get_vocab().values(), default=0) + 1, np.int64)
+    for token, at in tokenizer.get_vocab(with_added_tokens=False).items():
+        sizes[at] = len(token)
+    for at, added in tokenizer.get_added_tokens_decoder().items():
+        sizes[at] = len(added.content.encode())
+    return sizes
+
+
 class Encoder:
     """Encodes texts with a tokenizer file, remembering the ids of pieces it has seen.
 
@@ -52,24 +65,57 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
+        self.token_bytes = _token_bytes(self.tokenizer)
         self.forget()
 
     def forget(self) -> None:
         self.places: dict[str, int] = {}
         self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
-        self.ends = [0]
+        self.ends = np.zeros(1, np.int64)
+
+    def _keep(self, ids: np.ndarray, lengths: np.ndarray) -> None:
+        if self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), np.uint32)])
+        self.ids[self.used : self.used + len(ids)] = ids
+        self.ends = np.concatenate([self.ends, self.used + np.cumsum(lengths)])
+        self.used += len(ids)
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [encoded.ids for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, pieces: list[str]) -> None:
-        for encoded in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False):
-            ids = encoded.ids
-            if self.used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), np.uint32)])
-            self.ids[self.used : self.used + len(ids)] = ids
-            self.used += len(ids)
-            self.ends.append(self.used)
+        """Encodes new pieces: those after a space many at a time, as one text, and all others alone.
+
+        Where a word's ids end in such a text follows from the bytes that each id stands for. If the ids
+        do not meet the ends of all words, these are encoded alone too.
+        """
+        words, others = [], []
+        for piece in pieces:
+            (words if piece and piece[-1] != " " else others).append(piece)
+        if words:
+            runs = [" " + " ".join(words[low : low + RUN_PIECES]) for low in range(0, len(words), RUN_PIECES)]
+            ids = np.fromiter(chain.from_iterable(self._ids(runs)), np.uint32)
+            reached = np.cumsum(self.token_bytes[ids])
+            wanted = np.cumsum(pc.binary_length(pa.array(words, pa.large_string())).to_numpy() + 1)
+            last = np.searchsorted(reached, wanted)
+            if len(ids) and reached[-1] == wanted[-1] and np.array_equal(reached[last], wanted):
+                self._add(words)
+                self._keep(ids, np.diff(last, prepend=-1))
+            else:
+                others = words + others
+        if others:
+            ids = self._ids([piece[:-1] if piece.endswith(" ") else " " + piece for piece in others])
+            self._add(others)
+            self._keep(np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64))
+
+    def _add(self, pieces: list[str]) -> None:
+        self.places.update(zip(pieces, range(len(self.places), len(self.places) + len(pieces))))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, an end after each, and how many each text has. A null counts as empty."""
+        """The ids of all texts, an end after each, and how many each text has. A null counts as empty.
+
+        A piece after a space is remembered without it; a text's beginning, or a whole text, with a space behind.
+        """
         if len(self.places) > CACHED_PIECES:
             self.forget()
         pieces: list[str] = []
@@ -78,23 +124,24 @@ class Encoder:
             before = len(pieces)
             if text:
                 if WIDE_GAP.search(text):
-                    pieces.append(text)
+                    pieces.append(text + " ")
                 else:
-                    first, *rest = text.split(" ")
-                    if first:
-                        pieces.append(first)
-                    pieces.extend([" " + piece for piece in rest])
+                    parts = text.split(" ")
+                    if parts[0]:
+                        parts[0] += " "
+                    else:
+                        del parts[0]
+                    pieces += parts
             counts.append(len(pieces) - before)
         places = self.places
-        new = [piece for piece in dict.fromkeys(pieces) if piece not in places]
+        new = dict.fromkeys(filterfalse(places.__contains__, pieces))
         if new:
-            places.update(zip(new, range(len(self.ends) - 1, len(self.ends) - 1 + len(new))))
-            self._learn(new)
+            self._learn(list(new))
         used = np.fromiter(map(places.__getitem__, pieces), np.int64, len(pieces))
-        ends = np.asarray(self.ends)
-        lengths = (ends[1:] - ends[:-1])[used]
+        ends = self.ends[1:][used]
+        lengths = ends - self.ends[used]
         totals = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[np.repeat(ends[used] - totals[:-1], lengths) + np.arange(totals[-1])]
+        ids = self.ids[np.repeat(ends - totals[1:], lengths) + np.arange(totals[-1])]
         bounds = totals[np.concatenate([[0], np.cumsum(counts)]).astype(int)]
         return np.insert(ids, bounds[1:], END_ID), np.diff(bounds) + 1
 
