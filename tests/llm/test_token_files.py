@@ -32,14 +32,14 @@ def plain_ids(texts):
 def test_pieces_give_the_same_ids():
     encoder = Encoder(tokenizer_file())
     for _ in range(2):
-        ids, lengths = encoder.encode(TEXTS)
+        ids, lengths = encoder.encode(pa.array(TEXTS))
         assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == plain_ids(TEXTS)
 
 
 def test_pieces_are_encoded_alone_where_bytes_do_not_tell_them_apart():
     encoder = Encoder(tokenizer_file())
     encoder.token_bytes[:] = 1
-    ids, _ = encoder.encode(TEXTS)
+    ids, _ = encoder.encode(pa.array(TEXTS))
     assert ids.tolist() == sum(plain_ids(TEXTS), [])
 
 

@@ -13,9 +13,9 @@ chunks, the bytes of the Arrow stream and the magic number, 8 bytes each.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, filterfalse
 
 import numpy as np
@@ -35,10 +35,10 @@ CHUNK_IDS = 1 << 16
 PLANES = 4
 FILE_BYTES = 32 << 20  # of text, for each file
 MAGIC = int.from_bytes(b"idplanes", "little")
-CACHED_PIECES = 400_000
+CACHED_PIECES = 800_000
 RUN_PIECES = 256  # new words encoded as one text
-# White space that follows a space.
-WIDE_GAP = re.compile(r" \s")
+# White space of any script, or a control character that some call so, after a space.
+WIDE_GAP = r" [\s\v\x1c-\x1f\x{85}\p{Z}]"
 
 
 def _token_bytes(tokenizer) -> np.ndarray:
@@ -111,33 +111,28 @@ class Encoder:
     def _add(self, pieces: list[str]) -> None:
         self.places.update(zip(pieces, range(len(self.places), len(self.places) + len(pieces))))
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, an end after each, and how many each text has. A null counts as empty.
 
         A piece after a space is remembered without it; a text's beginning, or a whole text, with a space behind.
         """
         if len(self.places) > CACHED_PIECES:
             self.forget()
-        pieces: list[str] = []
-        counts = []
-        for text in texts:
-            before = len(pieces)
-            if text:
-                if WIDE_GAP.search(text):
-                    pieces.append(text + " ")
-                else:
-                    parts = text.split(" ")
-                    if parts[0]:
-                        parts[0] += " "
-                    else:
-                        del parts[0]
-                    pieces += parts
-            counts.append(len(pieces) - before)
-        places = self.places
-        new = dict.fromkeys(filterfalse(places.__contains__, pieces))
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        whole = pc.match_substring_regex(texts, WIDE_GAP)
+        nothing, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
+        parts = pc.split_pattern(pc.if_else(whole, nothing, texts), " ")
+        counts, pieces = pc.list_value_length(parts).to_numpy(), parts.flatten()
+        first = np.cumsum(counts) - counts
+        beginnings = pc.binary_join_element_wise(pc.if_else(whole, texts, pieces.take(pa.array(first))), nothing, space)
+        is_first = np.zeros(len(pieces), bool)
+        is_first[first] = True
+        coded = pc.replace_with_mask(pieces, pa.array(is_first), beginnings).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        new = list(filterfalse(self.places.__contains__, distinct))
         if new:
-            self._learn(list(new))
-        used = np.fromiter(map(places.__getitem__, pieces), np.int64, len(pieces))
+            self._learn(new)
+        used = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
         ends = self.ends[1:][used]
         lengths = ends - self.ends[used]
         totals = np.concatenate([[0], np.cumsum(lengths)])
@@ -146,6 +141,12 @@ class Encoder:
         return np.insert(ids, bounds[1:], END_ID), np.diff(bounds) + 1
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str, changed: float) -> Encoder:
+    """The encoder of a tokenizer file, kept with its pieces for the next tasks of the same worker process."""
+    return Encoder(tokenizer_file)
+
+
 def pack_ids(ids: np.ndarray) -> list[bytes]:
     """The compressed byte planes of one chunk."""
     import zstandard
@@ -234,7 +235,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, folder: str) ->
     ranged = rows.repartitionByRange(int(size // FILE_BYTES) + 1, *order).sortWithinPartitions(*order)
 
     def write(batches):
-        encoder = Encoder(tokenizer_file)
+        encoder = _encoder(tokenizer_file, os.path.getmtime(tokenizer_file))
         first = next((batch for batch in batches if len(batch)), None)
         if first is None:
             return
@@ -244,7 +245,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, folder: str) ->
             yield first["doc_id"].slice(0, 0), np.zeros(0, np.uint32), np.zeros(0, np.int64)
             for source in ([first], batches):
                 for batch in slices_by_bytes(source):
-                    yield batch["doc_id"], *encoder.encode(batch["text"].to_pylist())
+                    yield batch["doc_id"], *encoder.encode(batch["text"])
 
         with store_whole(folder, f"part-{part:06d}.ids") as out:
             n_documents, n_ids = write_file(out, encoded())
