@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 
-from tierkit.llm.shards import assign_shards, make_slot_map, read_slot_map, rebalance
+from tierkit.llm.shards import add_shards, assign_shards, make_slot_map, read_slot_map, rebalance
 from tierkit.session import new_work_dir
 
 
@@ -31,6 +31,15 @@ def test_shards_hold_equal_bytes(spark):
     assert all(sorted(p) == list(range(len(p))) for p in positions.values())
 
 
+def test_very_long_documents_keep_all_rows(spark):
+    rows = [(i, "word " * (i % 7)) for i in range(300)] + [(300, "long " * 50_000), (301, "longer " * 9_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for place in (assign_shards, add_shards):
+        found = place(docs, 10, new_work_dir(spark, "map")).collect()
+        assert sorted(r.doc_id for r in found) == list(range(302))
+        assert all(r.shard in range(10) for r in found)
+
+
 def test_rebalancing_moves_few_slots():
     rng = np.random.default_rng(1)
     slots = pd.DataFrame({"slot": range(5000), "piece": 0, "pieces": 1, "bytes": rng.integers(50, 150, 5000)})

@@ -3,7 +3,8 @@
 A record's slot is a hash of its id and content, so it never changes. Only the map from slots to
 shards does: it is made from the bytes of each slot, stored with a version number, and edited when
 shards are added or fill unevenly, so that few records move. A slot that holds much of a shard (one
-record repeated very often) is cut into pieces, and the map places each piece.
+record repeated very often, or one very long record) is cut into pieces, and the map places each piece,
+also those that hold no record.
 """
 
 from __future__ import annotations
@@ -93,8 +94,11 @@ def _slot_pieces(rows: DataFrame, n_shards: int) -> pd.DataFrame:
         return whole
     pieces = rows.sparkSession.createDataFrame(cut[["slot", "pieces"]])
     piece = _piece_of(F.col("row"), F.col("pieces")).alias("piece")
-    parts = rows.join(F.broadcast(pieces), "slot").groupBy("slot", piece, "pieces").agg(F.sum("size").alias("bytes"))
-    return pd.concat([whole, parts.toPandas().astype("int64")], ignore_index=True)
+    parts = rows.join(F.broadcast(pieces), "slot").groupBy("slot", piece).agg(F.sum("size").alias("bytes"))
+    every = cut.loc[cut.index.repeat(cut["pieces"]), ["slot", "pieces"]]
+    every["piece"] = every.groupby("slot").cumcount()
+    filled = every.merge(parts.toPandas().astype("int64"), "left", ["slot", "piece"]).fillna({"bytes": 0})
+    return pd.concat([whole, filled.astype("int64")], ignore_index=True)
 
 
 def _piece_of(row, pieces):
@@ -124,10 +128,11 @@ def _place(rows: DataFrame, slot_map: DataFrame, slot: str, row: str, shard: str
 
     The map has a few thousand rows at any input size: slots, and at most 1 / PIECE_SHARE pieces a shard.
     """
-    found = slot_map.groupBy("slot").agg(F.map_from_entries(F.collect_list(F.struct("piece", "shard"))).alias("__pieces"))
-    placed = rows.join(F.broadcast(found.withColumnRenamed("slot", "__slot")), F.col(slot) == F.col("__slot"))
-    piece = _piece_of(F.col(row), F.size("__pieces"))
-    return placed.withColumn(shard, F.element_at("__pieces", piece).cast("int")).drop("__slot", "__pieces")
+    shards = F.map_from_entries(F.collect_list(F.struct("piece", "shard"))).alias("__shards")
+    found = slot_map.groupBy(F.col("slot").alias("__slot"), F.col("pieces").alias("__pieces")).agg(shards)
+    placed = rows.join(F.broadcast(found), F.col(slot) == F.col("__slot"))
+    piece = _piece_of(F.col(row), F.col("__pieces"))
+    return placed.withColumn(shard, F.element_at("__shards", piece).cast("int")).drop("__slot", "__pieces", "__shards")
 
 
 def assign_shards(
