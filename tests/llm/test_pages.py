@@ -30,6 +30,34 @@ def test_only_the_article_is_taken(name, tag):
         assert main_text(html) == EXPECTED
 
 
+@pytest.mark.parametrize("name", AROUND)
+@pytest.mark.parametrize(
+    "wrapper", ['body class="has-sidebar no-comments"', 'div class="content-widget"', "form id=form1", 'div style="display:none"']
+)
+def test_marks_on_wrappers_do_not_cost_the_article(name, wrapper):
+    end = f"</{wrapper.split()[0]}>"
+    assert main_text(f"<{wrapper}>{AROUND[name]}<div>{ARTICLE}</div>{end}") == EXPECTED
+    rest = f"<article>{ARTICLE}</article>", "<p>Since 1999.</p>"
+    plain = main_text(f"{AROUND[name]}<div>{rest[0]}</div>{rest[1]}")
+    assert main_text(f"{AROUND[name]}<{wrapper}>{rest[0]}{end}{rest[1]}") == plain != ""
+
+
+def test_marks_on_every_part_do_not_cost_the_article():
+    parts = "".join(f'<div class="text-widget"><p>Part {i}, with text.</p></div>' for i in range(9))
+    html = f'<body class="has-sidebar"><div class="widget sidebar"><p>Popular, too.</p></div><div>{parts}</div>'
+    assert main_text(html) == "\n".join(f"Part {i}, with text." for i in range(9))
+
+
+def test_long_comments_stay_out():
+    comments = '<div class="comments">' + "<p>I liked it, very much so. Thanks!</p>" * 8 + "</div>"
+    assert main_text(f'<body class="no-sidebar"><article>{ARTICLE}{comments}</article>') == EXPECTED
+
+
+def test_attributes_count_by_their_whole_name():
+    html = '<article><p>See <a href="/hidden-gems">these gems</a> and <a href="/p?id=search" data-role="menu">those</a>, too.</p></article>'
+    assert main_text(html) == "See these gems and those, too."
+
+
 def test_unclosed_tags_and_short_articles():
     assert main_text("<article><h1>T</h1><p><b>One.<br><p>Two<p>Three</article><footer>Foot, note.</footer>") == "T\nOne.\nTwo\nThree"
     assert main_text("<article><h1>Word</h1><p>Word</p></article>") == "Word\nWord"

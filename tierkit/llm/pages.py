@@ -4,6 +4,9 @@ A page is cut into blocks of text, each with the path of tags that leads to it.
 punctuation are summed over all blocks of a path, smoothed over neighbouring blocks and fused with
 the path's own ratio; paths above a threshold are content. The smallest element around them is the
 article, and all its blocks are taken but for menus, notices and the like that stand inside it.
+
+Class names and the like mark such elements, but also stand on wrappers of whole pages
+(``has-sidebar``). A mark therefore counts only where the article is not what it would take away.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ TOKEN = re.compile(
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""",
     re.DOTALL | re.IGNORECASE,
 )
-ATTRIBUTE = re.compile(r"""(class|id|role|hidden|style|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -37,7 +40,9 @@ CLOSED_BY_NEXT = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
 }
-ASIDE_TAGS = frozenset("head nav footer aside form menu dialog button".split())
+ASIDE_TAGS = frozenset("nav footer aside menu dialog button".split())
+# Elements that seldom hold the article, but do where they wrap the page or are never closed.
+MARKED_TAGS = frozenset(["head", "form"])
 TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li ul ol dd dt dl td th tr tbody table figure figcaption".split())
 ARTICLE_TAGS = frozenset(["article", "main"])
 # Words in an element's class, id or role that mark it as no part of the article.
@@ -52,30 +57,26 @@ PUNCTUATION = re.compile(r"[.,;:!?…。、！？]")
 PUNCTUATION_WORTH = 10
 ARTICLE_WORTH = 4
 CONTENT_SHARE = 0.1
+LITTLE_LEFT = 0.25
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element holds something other than the article."""
-    if tag in ASIDE_TAGS or (tag == "header" and not in_article):
-        return True
-    if not attributes:
-        return False
+def _marks(tag: str, attributes: str, in_article: bool) -> set[str]:
+    """What speaks for an element holding something other than the article."""
+    marks = {tag} & MARKED_TAGS
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
-        if name == "hidden" or (name == "aria-hidden" and value == "true"):
-            return True
-        if name == "style":
-            if HIDDEN_STYLE.search(value):
-                return True
-        elif not ASIDE_WORDS.isdisjoint(WORD.findall(value)):
-            return True
-        elif "header" in WORD.findall(value) and not in_article:
-            return True
-    return False
+        if name in ("class", "id", "role"):
+            words = set(WORD.findall(value))
+            marks |= words & ASIDE_WORDS
+            if "header" in words and not in_article:
+                marks.add("header")
+        elif name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and HIDDEN_STYLE.search(value)):
+            marks.add("hidden")
+    return marks
 
 
 class _Page:
-    """The open elements while reading a page, and the blocks found outside of asides."""
+    """The open elements while reading a page, the blocks found outside of asides, and the marked elements."""
 
     def __init__(self) -> None:
         self.names, self.numbers, self.asides = [""], [0], [False]
@@ -83,6 +84,7 @@ class _Page:
         self.parts: list[str] = []
         self.linked = 0
         self.blocks: list[tuple[str, str, tuple[int, ...], int]] = []
+        self.marks: dict[int, set[str]] = {}
 
     def add_text(self, text: str) -> None:
         if text and not self.asides[-1]:
@@ -98,6 +100,8 @@ class _Page:
             self.parts, self.linked = [], 0
 
     def pop_to(self, depth: int) -> None:
+        if self.parts and not self.marks.keys().isdisjoint(self.numbers[depth:]):
+            self.end_block()
         del self.names[depth:], self.numbers[depth:], self.asides[depth:]
 
     def close_open(self, tags: set[str] | frozenset[str], within: set[str] | frozenset[str]) -> None:
@@ -119,10 +123,13 @@ class _Page:
         if tag in VOID:
             return
         in_article = not ARTICLE_TAGS.isdisjoint(self.names)
-        aside = self.asides[-1] or _is_aside(tag, attributes, in_article)
-        if aside and not self.asides[-1]:
+        aside = self.asides[-1] or tag in ASIDE_TAGS or (tag == "header" and not in_article)
+        marks = set() if aside else _marks(tag, attributes, in_article)
+        if marks or (aside and not self.asides[-1]):
             self.end_block()
         self.elements += 1
+        if marks:
+            self.marks[self.elements] = marks
         self.names.append(tag)
         self.numbers.append(self.elements)
         self.asides.append(aside)
@@ -147,14 +154,61 @@ def page_blocks(html: str) -> list[tuple[str, str, tuple[int, ...], int]]:
             (page.close if token[2] else lambda tag: page.open(tag, token[4]))(token[3].lower())
     page.add_text(html[at:])
     page.end_block()
-    return page.blocks
+    return _unmarked(page.blocks, page.marks)
+
+
+def _worth(text: str, linked: int) -> int:
+    return max(0, len(text) - 2 * linked) + PUNCTUATION_WORTH * len(PUNCTUATION.findall(text)) * (linked == 0)
+
+
+def _in_article(path: str, elements: tuple[int, ...], marks: dict[int, set[str]]) -> bool:
+    """Whether a block stands in an article or main heading, with no mark on that or below."""
+    for name, element in zip(reversed(path.split("/")), reversed(elements)):
+        if element in marks:
+            return False
+        if name in ARTICLE_TAGS or name == "h1":
+            return True
+    return False
+
+
+def _unmarked(blocks: list, marks: dict[int, set[str]]) -> list:
+    """The blocks outside of marked elements, after taking away marks that would cost the article.
+
+    Such a mark stands over most of the page's text, be it on one element or as one word on many,
+    and little text is left without it, or only text without an article or main heading.
+    """
+    if not marks:
+        return blocks
+    titled = [_in_article(path, elements, marks) for _, path, elements, _ in blocks]
+    worths = [_worth(text, linked) * (ARTICLE_WORTH if t else 1) for (text, _, _, linked), t in zip(blocks, titled)]
+    held: dict[int | str, int] = defaultdict(int)
+    for worth, (_, _, elements, _) in zip(worths, blocks):
+        marked = [element for element in elements if element in marks]
+        for key in {*marked, *(word for element in marked for word in marks[element])}:
+            held[key] += worth
+    most = sum(worths) / 2
+    # Outer elements first, as their marks hide what is left for inner ones; words last.
+    for key in sorted((k for k in held if held[k] > most), key=lambda k: (isinstance(k, str), k)):
+        inside, outside = [], []
+        for at, (_, _, elements, _) in enumerate(blocks):
+            marked = [element for element in elements if element in marks]
+            if not marked:
+                outside.append(at)
+            elif any(key == element or key in marks[element] for element in marked):
+                inside.append(at)
+        lost, left = (sum(worths[at] for at in part) for part in (inside, outside))
+        only_title = any(titled[at] for at in inside) and not any(titled[at] for at in outside)
+        if lost > most and (left < LITTLE_LEFT * lost or only_title):
+            kept = {element: words - {key} for element, words in marks.items() if element != key}
+            marks = {element: words for element, words in kept.items() if words}
+    return [block for block in blocks if marks.keys().isdisjoint(block[2])]
 
 
 def _path_ratios(blocks: list) -> list[float]:
     """For each block, its path's text and punctuation per block, fused with those of the blocks around it."""
     totals: dict[str, list[float]] = defaultdict(lambda: [0.0, 0])
     for text, path, _, linked in blocks:
-        worth = max(0, len(text) - 2 * linked) + PUNCTUATION_WORTH * len(PUNCTUATION.findall(text)) * (linked == 0)
+        worth = _worth(text, linked)
         if not ARTICLE_TAGS.isdisjoint(path.split("/")):
             worth *= ARTICLE_WORTH
         totals[path][0] += worth
