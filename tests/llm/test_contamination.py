@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from tierkit.llm.contamination import common_subsequence, drop_contaminated, find_items
+from tierkit.llm.contamination import common_runs, common_subsequence, drop_contaminated, find_items
 
 
 def made_up_tables():
@@ -41,6 +41,26 @@ def test_copies_are_found_and_clean_documents_left_alone(spark):
     assert {r.doc_id for r in kept.collect()} == {d[0] for d in documents} - {d for d, _ in leaks}
 
 
+def test_copies_with_parts_in_another_order_are_found(spark):
+    rng = random.Random(4)
+    items = [[f"w{rng.randrange(3000)}" for _ in range(n)] for n in (6, 12, 40, 90)]
+    around = lambda: [f"w{rng.randrange(3000)}" for _ in range(100)]
+    swapped = [around() + item[len(item) // 2 :] + item[: len(item) // 2] + around() for item in items]
+    fifths = [items[3][at : at + 18] for at in (72, 54, 36, 18, 0)]
+    scattered = around() + rng.sample(items[3], 90) + around()
+    texts = [*swapped, around() + sum(fifths, []) + around(), scattered]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.share for r in find_items(docs, benchmark).collect()}
+    assert found == {(i, min(i, 3)): 1.0 for i in range(5)}
+
+
+def test_common_runs_count_words_once():
+    a = np.array([1, 2, 3] * 4, np.uint64)
+    assert common_runs(a, np.array([9, 1, 2, 3, 9], np.uint64)) == 3
+    assert common_runs(a, a) == 12 and common_runs(a, a[:2]) == 0
+
+
 def test_common_subsequence():
     rng = np.random.default_rng(3)
     for _ in range(50):

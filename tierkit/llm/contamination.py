@@ -3,8 +3,9 @@
 Benchmark items are TF-IDF vectors, with document frequencies taken from the whole corpus. A
 randomised singular value decomposition, computed over distributed items, maps them to a few hundred
 latent dimensions. Every overlapping passage of every document is compared with all items there; what
-looks alike is checked word by word: the longest common subsequence must cover most of the item, and
-the item's most telling words must occur. Edited and reordered copies are found too.
+looks alike is checked word by word: the longest common subsequence must cover most of the item, or
+runs of words in any order must, and the item's most telling words must occur. So edited copies are
+found, and those with parts in another order.
 
 Items are handled in blocks no larger than the number of latent dimensions, for which the mapping
 loses nothing. A passage that shares too little weight with any item is passed over early, by a bound
@@ -21,12 +22,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierkit.llm.words import LETTERS, hash_spans, slices_by_bytes, text_bytes, word_bounds
+from tierkit.llm.words import LETTERS, hash_spans, shingle_hashes, slices_by_bytes, text_bytes, word_bounds
 
 DIMENSIONS = 256
 POWER_ROUNDS = 2
 LEAST_COSINE = 0.2
 LEAST_COMMON = 0.6
+RUN_WORDS = 3
 TELLING_WORDS, LEAST_TELLING = 6, 0.5
 SHORTEST_HALF = 32
 ITEM_TASKS = 8
@@ -157,11 +159,14 @@ class ItemBlock:
         return [(r, i, share) for (r, i), share in found.items()]
 
     def _confirm(self, passage: np.ndarray, item: int) -> float:
-        """The share of the item's words found in order, or 0 if that or its telling words fall short."""
+        """The share of the item's words found in order or in runs, or 0 if that or its telling words fall short."""
         telling = self.telling[item]
         if np.isin(telling, passage).sum() < LEAST_TELLING * len(telling):
             return 0.0
-        share = common_subsequence(self.words[item], passage) / len(self.words[item])
+        words = self.words[item]
+        if np.isin(words, passage).sum() / len(words) < LEAST_COMMON:  # neither count below can be higher
+            return 0.0
+        share = max(common_subsequence(words, passage), common_runs(words, passage)) / len(words)
         return share if share >= LEAST_COMMON else 0.0
 
 
@@ -178,6 +183,24 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
+def common_runs(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words of ``a`` stand in runs that ``b`` holds too, in any order; a word of ``b`` counts once.
+
+    Runs have three words, or two where ``a`` has fewer than six.
+    """
+    size = min(RUN_WORDS, len(a) // 2)
+    if size < 2 or len(b) < size:
+        return 0
+    runs = [shingle_hashes(words, np.array([0, len(words)]), size)[0] for words in (a, b)]
+
+    def covered(own: np.ndarray, other: np.ndarray) -> int:
+        held = np.zeros(len(own) + size - 1, bool)
+        held[(np.flatnonzero(np.isin(own, other))[:, None] + np.arange(size)).ravel()] = True
+        return int(held.sum())
+
+    return min(covered(*runs), covered(*reversed(runs)))
+
+
 def prepare_items(documents: DataFrame, benchmark: DataFrame) -> list[ItemBlock]:
     """Blocks of at most ``DIMENSIONS`` items, each with its own latent space. Items without words are left out.
 
