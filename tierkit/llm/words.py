@@ -19,8 +19,8 @@ SHINGLE_WORDS = 5
 
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[ord("A") : ord("Z") + 1] += 32
-_IN_WORD = np.ones(256, dtype=bool)
-_IN_WORD[[0x20, *range(0x09, 0x0E)]] = False
+WORD_BYTES = np.ones(256, dtype=bool)
+WORD_BYTES[[0x20, *range(0x09, 0x0E)]] = False
 # ASCII letters and digits, and all bytes of other characters.
 LETTERS = np.arange(256) >= 0x80
 LETTERS[[*b"0123456789", *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
@@ -59,7 +59,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_bounds(
-    data: np.ndarray, starts: np.ndarray, word_bytes: np.ndarray = _IN_WORD
+    data: np.ndarray, starts: np.ndarray, word_bytes: np.ndarray = WORD_BYTES
 ) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of word bytes begins and ends; a word ends where its text ends."""
     inside = word_bytes[data]
