@@ -14,6 +14,7 @@ from tierkit.llm.mixing import mix_sources
 from tierkit.llm.near_copies import group_near_copies
 from tierkit.llm.near_vectors import link_near_vectors
 from tierkit.llm.pages import extract_pages
+from tierkit.llm.ranked_search import search_documents
 from tierkit.llm.shards import assign_shards
 from tierkit.llm.token_files import read_token_files, write_token_files
 from tierkit.llm.toxicity import score_toxicity, train_on
@@ -111,3 +112,8 @@ def document_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     folder = new_work_dir(spark, "token-ids")
     return read_token_files(write_token_files(_table(spark, data_dir, "documents"), tokenizer, folder), folder)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
