@@ -13,7 +13,7 @@ from tierkit.session import new_work_dir
 
 TEXTS = [
     "It's a test, isn't it?  Two gaps.", " starts with a gap", "ends with one ", "tab\t and line\n breaks\n\n here", "", None,
-    "naïve café 123 4567 <|endoftext|> ###$$$", "a b  c 　d", "x \x1c y", "word " * 3000, "ÉTÉ l'été qu'il\r\n", "é" * 5000, " ", "   ", "a  ",
+    "naïve café 123 4567 <|endoftext|> ###$$$", "a b  c 　d", "x \x1c y", "a <|endoftext|> b", "<|endoftext|>", "end<|endoftext|>", "a <|endoftext| > b", "word " * 3000, "ÉTÉ l'été qu'il\r\n", "é" * 5000, " ", "   ", "a  ",
 ]
 
 
@@ -25,7 +25,6 @@ def plain_ids(texts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids + [END_ID] for t in texts]
 
 

@@ -13,6 +13,7 @@ from tierkit.llm.language_model import score_texts, train_language_model
 from tierkit.llm.mixing import mix_sources
 from tierkit.llm.near_copies import group_near_copies
 from tierkit.llm.near_vectors import link_near_vectors
+from tierkit.llm.packing import pack_documents
 from tierkit.llm.pages import extract_pages
 from tierkit.llm.ranked_search import search_documents
 from tierkit.llm.shards import assign_shards
@@ -104,12 +105,16 @@ def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_near_vectors(_table(spark, data_dir, "embeddings"))
 
 
+def _tokenizer(tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
 def document_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every document's token ids stand in files written in the order of doc_id, read back from them.
 
     The tokenizer file is taken from ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
     """
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    tokenizer = _tokenizer(tokenizer_dir)
     folder = new_work_dir(spark, "token-ids")
     return read_token_files(write_token_files(_table(spark, data_dir, "documents"), tokenizer, folder), folder)
 
@@ -117,3 +122,12 @@ def document_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that share most with each benchmark item."""
     return search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every document's token ids stand in training sequences of up to 1024 ids.
+
+    The tokenizer file is found as in ``document_token_files``.
+    """
+    packed = pack_documents(_table(spark, data_dir, "documents"), _tokenizer(tokenizer_dir))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -13,6 +13,7 @@ chunks, the bytes of the Arrow stream and the magic number, 8 bytes each.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -55,8 +56,8 @@ class Encoder:
     """Encodes texts with a tokenizer file, remembering the ids of pieces it has seen.
 
     The tokenizer never joins a character before a space with the space when a word follows, so a text
-    may be cut there and its pieces encoded alone. A text with a space before other white space is
-    encoded whole.
+    may be cut there and its pieces encoded alone. A text with a space before other white space, or with
+    a special token spelled out, is encoded whole.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -64,7 +65,8 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = "|".join([WIDE_GAP, *added])
         self.token_bytes = _token_bytes(self.tokenizer)
         self.forget()
 
@@ -119,7 +121,7 @@ class Encoder:
         if len(self.places) > CACHED_PIECES:
             self.forget()
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        whole = pc.match_substring_regex(texts, WIDE_GAP)
+        whole = pc.match_substring_regex(texts, self.whole)
         nothing, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
         parts = pc.split_pattern(pc.if_else(whole, nothing, texts), " ")
         counts, pieces = pc.list_value_length(parts).to_numpy(), parts.flatten()
@@ -143,10 +145,14 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_file: str, changed: float) -> Encoder:
-    """The encoder of a tokenizer file, kept with its pieces for the next tasks of the same worker process."""
     return Encoder(tokenizer_file)
 
 
+def encoder_of(tokenizer_file: str) -> Encoder:
+    """The encoder of a tokenizer file, kept with its pieces for the next tasks of the same worker process."""
+    return _encoder(tokenizer_file, os.path.getmtime(tokenizer_file))
+
+
 def pack_ids(ids: np.ndarray) -> list[bytes]:
     """The compressed byte planes of one chunk."""
     import zstandard
@@ -235,7 +241,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, folder: str) ->
     ranged = rows.repartitionByRange(int(size // FILE_BYTES) + 1, *order).sortWithinPartitions(*order)
 
     def write(batches):
-        encoder = _encoder(tokenizer_file, os.path.getmtime(tokenizer_file))
+        encoder = encoder_of(tokenizer_file)
         first = next((batch for batch in batches if len(batch)), None)
         if first is None:
             return
