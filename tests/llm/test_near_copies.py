@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tierkit.llm import near_copies
 from tierkit.llm.components import connected_components
 from tierkit.llm.near_copies import group_near_copies, keep_one_of_each_group
 
@@ -61,6 +62,33 @@ def test_small_sketches_match_all_pairs(spark):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == sorted(brute_groups(rows))
 
 
+@pytest.mark.parametrize("sketch_size", [64, 512])
+def test_long_lists_match_all_pairs(spark, monkeypatch, sketch_size):
+    monkeypatch.setattr(near_copies, "SHORT_LIST", 2)
+    monkeypatch.setattr(near_copies, "TILE_NODES", 7)
+    rows = made_up_rows()
+    found = group_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), sketch_size=sketch_size).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == sorted(brute_groups(rows))
+
+
+def test_a_family_of_unlike_texts_makes_no_row_for_each_pair(spark, monkeypatch):
+    """Texts with a common frame, each too different from the others, and a few real copies among them."""
+    rng = random.Random(6)
+    frame, texts = [f"w{i}" for i in range(300)], []
+    for i in range(150):
+        text = list(frame)
+        for place in rng.sample(range(300), 12):
+            text[place] = f"own{i}x{place}"
+        texts.append(" ".join(text))
+    texts += [text + " more" for text in texts[::30]]
+    judged = []
+    count = near_copies._judge_pairs
+    monkeypatch.setattr(near_copies, "_judge_pairs", lambda pairs, *more: judged.append(pairs.count()) or count(pairs, *more))
+    found = group_near_copies(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found if not r.kept} == {150 + i: 30 * i for i in range(5)}
+    assert sum(judged) < 10 * len(texts)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = "a b c d e f g h"
     rows = [(4, text, 1), (2, text, 2), (2, text, 3), (2, "x y", 4), (None, "z", 5), (None, "z", 6), (7, None, 7), (7, None, 8)]

@@ -8,7 +8,9 @@ Two similar nodes must share many retained hashes, so each node enters only the
 ones, as many as make a shared list certain (the order of rarity comes from a count table of fixed
 size). A passage that many documents share then brings together only those that consist of it. In
 each list all nodes are first compared with the most central one, which joins a large group of
-copies by as many pairs as it has members; pairs that are still in different groups follow.
+copies by as many pairs as it has members. Nodes that are still in different groups follow: pair by pair
+in short lists. Nodes of long lists are put in tiles of neighbours, tiles that meet in a list are compared
+by one task, and only pairs that pass leave it.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from tierkit.llm.components import connected_components
 from tierkit.llm.frames import free_name
 from tierkit.llm.words import shingle_hashes, slices_by_bytes, word_hashes
-from tierkit.session import materialize
+from tierkit.session import materialize, release
 
 SKETCH_SIZE = 512
 SIMILARITY_PERCENT = 75
@@ -33,6 +35,8 @@ SIMILARITY_PERCENT = 75
 MISS_CHANCE = 1e-9
 COUNT_CELLS = 1 << 20
 COUNT_BLOCKS = 64
+SHORT_LIST = 8
+TILE_NODES = 64
 
 
 def least_shared(similarity: float, size: int, chance: float = MISS_CHANCE) -> int:
@@ -109,6 +113,7 @@ def _cell_counts(nodes: DataFrame) -> np.ndarray:
     return counts
 
 
+JUDGED = "a long, b long, linked boolean"
 _COUNTS = pa.schema([("block", pa.int32()), ("counts", pa.binary())])
 
 
@@ -199,16 +204,16 @@ def _with_hashes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs
 
 
-def _confirm(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int, sketch_size: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    columns = "a long, b long"
-    judged = materialize(
-        _with_hashes(pairs, nodes)
-        .select("a", "b", "n_a", "n_b", "hashes_a", "hashes_b")
-        .mapInArrow(_judge_sketches(percent, sketch_size), f"{columns}, linked boolean"),
-        "judged",
-    )
-    undecided = judged.filter("not linked").select("a", "b")
+def _judge_pairs(pairs: DataFrame, nodes: DataFrame, percent: int, sketch_size: int) -> DataFrame:
+    """The pairs that may be similar by their sketches, and whether the sketches prove it (``linked``)."""
+    held = _with_hashes(pairs, nodes).select("a", "b", "n_a", "n_b", "hashes_a", "hashes_b")
+    return held.mapInArrow(_judge_sketches(percent, sketch_size), JUDGED)
+
+
+def _confirm(judged: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The judged pairs whose full shingle sets are similar enough, stored."""
+    judged = materialize(judged, "judged")
+    undecided = judged.filter("not linked").select("a", "b").distinct()
     wanted = undecided.select(F.col("a").alias("node")).union(undecided.select("b")).distinct()
     wanted = nodes.join(wanted, "node", "left_semi").select("node", "digest", F.col("doc_id").alias("wanted_id"))
     again = texts.join(wanted.select("wanted_id").distinct(), F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
@@ -216,22 +221,31 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int,
     sets = sets.join(wanted.select("node", "digest"), "digest").groupBy("node")
     sets = materialize(sets.agg(F.first("n_shingles").alias("n_shingles"), F.first("hashes").alias("hashes")), "sets")
     exact = _with_hashes(undecided, sets).select("a", "b", "hashes_a", "hashes_b")
-    return judged.filter("linked").select("a", "b").union(exact.mapInArrow(_judge_sets(percent), columns))
+    links = judged.filter("linked").select("a", "b").union(exact.mapInArrow(_judge_sets(percent), "a long, b long"))
+    links = materialize(links, "links")
+    release(judged)
+    release(sets)
+    return links
 
 
 def _described(texts: DataFrame) -> str:
     return f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_shingles long, digest binary"
 
 
-def _pairs_between_groups(shared: DataFrame, groups: DataFrame, similarity: float, sketch_size: int) -> DataFrame:
+def _with_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """List members with their group ``g``, and whether it is another one than that of the list's central node."""
+    own = shared.join(groups, "node", "left").withColumn("g", F.coalesce("component", "node")).drop("component")
+    hubs = groups.select(F.col("node").alias("hub"), F.col("component").alias("hub_group"))
+    own = own.join(hubs, "hub", "left")
+    return own.withColumn("outside", F.col("g") != F.coalesce("hub_group", "hub")).drop("hub", "hub_group")
+
+
+def _pairs_between_groups(own: DataFrame, similarity: float, sketch_size: int) -> DataFrame:
     """Pairs of one list in different groups that could still be similar, judged by sizes and places.
 
     Nodes outside their list's central group meet all others; those inside it are done with each other.
     """
     needed = least_shared(similarity, sketch_size)
-    own = shared.join(groups, "node", "left").withColumn("g", F.coalesce("component", "node")).drop("component")
-    hubs = groups.select(F.col("node").alias("hub"), F.col("component").alias("hub_group"))
-    own = own.join(hubs, "hub", "left").withColumn("outside", F.col("g") != F.coalesce("hub_group", "hub"))
     left = own.filter("outside").select("list", *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "place", "g")])
     right = own.select("list", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "place", "g", "outside")])
     size = lambda side: F.least(F.col(f"n_{side}"), F.lit(sketch_size))
@@ -246,6 +260,66 @@ def _pairs_between_groups(shared: DataFrame, groups: DataFrame, similarity: floa
     return pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
+def _compare_tiles(percent: int, sketch_size: int):
+    """Judges all pairs between two tiles (or within one) that are in different groups, as ``_judge_sketches`` does."""
+    needed = least_shared(percent / 100, sketch_size) / sketch_size
+
+    def run(table: pa.Table) -> pa.Table:
+        first = np.array(table["tile"]) == np.array(table["tile_a"])
+        node, group, size = (np.array(table[c]) for c in ("node", "g", "n_shingles"))
+        held = [np.frombuffer(h, np.uint64) for h in table["hashes"].to_pylist()]
+        left = np.flatnonzero(first)
+        right = left if first.all() else np.flatnonzero(~first)
+        # Up to the lower of two sketches' limits both are complete; a sketch of a whole set has none.
+        no_limit = np.uint64(2**64 - 1)
+        limit = np.array([h[-1] if n > sketch_size else no_limit for h, n in zip(held, size)], np.uint64)
+        covered = np.stack([np.searchsorted(h, limit, "right") for h in held])
+        counts = lambda rows, others: np.minimum(covered[np.ix_(rows, others)], covered[rows, rows][:, None])
+        common = np.intersect1d(*(np.unique(np.concatenate([held[i] for i in rows])) for rows in (left, right)), True)
+        marks = []
+        for rows in (left, right):
+            mark = np.zeros((len(rows), len(common)), np.float32)
+            for at, row in enumerate(rows):
+                mark[at, np.searchsorted(common, np.intersect1d(held[row], common, True))] = 1
+            marks.append(mark)
+        shared = (marks[0] @ marks[1].T).astype(np.int64)
+        union = counts(left, right) + counts(right, left).T - shared
+        whole = (size[left] <= sketch_size)[:, None] & (size[right] <= sketch_size)
+        passed = np.where(whole, 100 * shared >= percent * union, shared >= needed * union)
+        passed &= group[left][:, None] != group[right]
+        a, b = np.nonzero(passed)
+        whole, a, b = whole[a, b], left[a], right[b]
+        # One proven pair joins two groups.
+        joined = np.sort(np.stack([group[a], group[b]], axis=1), axis=1)
+        _, once = np.unique(joined[whole], axis=0, return_index=True)
+        keep = np.concatenate([np.flatnonzero(whole)[once], np.flatnonzero(~whole & ((right is not left) | (a < b)))])
+        a, b = node[a[keep]], node[b[keep]]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b), "linked": pa.array(whole[keep])})
+
+    return run
+
+
+def _judge_long_lists(own: DataFrame, nodes: DataFrame, percent: int, sketch_size: int) -> DataFrame:
+    """Pairs of long lists in different groups that may be similar, as ``_judge_pairs`` gives them.
+
+    Nodes with the same least list are neighbours, so the many lists that a family of documents shares name
+    few pairs of tiles. A list without nodes outside its central group has nothing left to compare.
+    """
+    mixed = own.join(own.filter("outside").select("list").distinct(), "list", "left_semi")
+    placed = mixed.groupBy("node").agg(F.min("list").alias("family"), F.first("g").alias("g"))
+    placed = placed.repartitionByRange("family", "node").sortWithinPartitions("family", "node")
+    tiles = materialize(
+        placed.select("node", "g", F.floor(F.monotonically_increasing_id() / TILE_NODES).alias("tile")), "tiles"
+    )
+    met = mixed.join(tiles.select("node", "tile"), "node").groupBy("list", "tile").agg(F.max("outside").alias("outside"))
+    side = lambda name: met.select("list", F.col("tile").alias(f"tile_{name}"), F.col("outside").alias(f"outside_{name}"))
+    pairs = side("a").join(side("b"), "list").filter("tile_a <= tile_b and (outside_a or outside_b)")
+    pairs = pairs.select("tile_a", "tile_b").distinct()
+    members = tiles.join(nodes.select("node", "n_shingles", "hashes"), "node")
+    sent = pairs.withColumn("tile", F.explode(F.array_distinct(F.array("tile_a", "tile_b")))).join(members, "tile")
+    return sent.groupBy("tile_a", "tile_b").applyInArrow(_compare_tiles(percent, sketch_size), JUDGED)
+
+
 def _name_groups(texts: DataFrame, percent: int, sketch_size: int) -> DataFrame:
     """Every distinct shingle set (``digest``, ``first_id``) with its group's smallest id and whether it stands for the group."""
     similarity = percent / 100
@@ -259,14 +333,17 @@ def _name_groups(texts: DataFrame, percent: int, sketch_size: int) -> DataFrame:
     postings = _postings(nodes, _cell_counts(nodes), similarity, sketch_size)
     centre = F.min(F.struct("place", "node")).alias("centre")
     lists = postings.groupBy("list").agg(F.count(F.lit(1)).alias("members"), centre).filter("members > 1")
-    shared = materialize(postings.join(lists.select("list", F.col("centre.node").alias("hub")), "list"), "postings")
+    lists = lists.select("list", F.col("centre.node").alias("hub"), (F.col("members") > SHORT_LIST).alias("long"))
+    shared = materialize(postings.join(lists, "list"), "postings")
     to_hub = shared.filter("node != hub")
     to_hub = to_hub.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-    links = materialize(_confirm(to_hub, nodes, texts, percent, sketch_size), "links")
+    links = _confirm(_judge_pairs(to_hub, nodes, percent, sketch_size), nodes, texts, percent)
 
-    groups = connected_components(links)
-    apart = _pairs_between_groups(shared, groups, similarity, sketch_size).join(to_hub, ["a", "b"], "left_anti")
-    more = materialize(_confirm(materialize(apart, "pairs"), nodes, texts, percent, sketch_size), "links")
+    own = _with_groups(shared, connected_components(links))
+    apart = _pairs_between_groups(own.filter("not long"), similarity, sketch_size).join(to_hub, ["a", "b"], "left_anti")
+    judged = _judge_pairs(apart, nodes, percent, sketch_size)
+    more = _confirm(judged.union(_judge_long_lists(own.filter("long"), nodes, percent, sketch_size)), nodes, texts, percent)
+    release(shared)
     groups = connected_components(links.union(more))
 
     named = nodes.select("digest", "node", F.col("doc_id").alias("first_id")).join(groups, "node", "left")
@@ -276,7 +353,10 @@ def _name_groups(texts: DataFrame, percent: int, sketch_size: int) -> DataFrame:
     named = named.join(heads, "component").select(
         "digest", "first_id", F.col("first.first_id").alias("component_id"), (F.col("first.node") == F.col("node")).alias("head")
     )
-    return materialize(named, "groups")
+    named = materialize(named, "groups")
+    for stored in (nodes, links, more):
+        release(stored)
+    return named
 
 
 def group_near_copies(
