@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from tierkit.llm import toxicity
-from tierkit.llm.toxicity import drop_toxic, score_toxicity, train_on, train_toxicity
+from tierkit.llm.toxicity import drop_toxic, labelled_sample, score_toxicity, train_on, train_toxicity
 
 SCHEMA = "doc_id long, text string, score int"
 
@@ -41,6 +41,23 @@ def test_unseen_documents_are_told_apart(spark):
     assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(str(r.doc_id) for r in scored if r.score < 0.5)
 
 
+def test_an_insult_is_seen_behind_a_changed_beginning():
+    rows = made_up_documents(600, 3)
+    model = train_toxicity(pa.array([t for _, t, _ in rows]), np.array([y for *_, y in rows]))
+    plain = " ".join(rows[1][1].split()[:40])
+    scores = model.score(pa.array([plain + " ungrumf", "xxsnorv " + plain, plain + " 2blekhest", plain, plain + " ungrum"]))
+    assert (scores[:3] > 0.5).all() and scores[3] < 0.5
+
+
+def test_the_sample_is_bounded_in_documents_and_bytes(spark):
+    docs = spark.createDataFrame([(i, "word " * 20) for i in range(50)] + [(99, "long " * 5000), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, toxic int")
+    assert labelled_sample(docs, labels, 10_000, 10**9).count() == 51
+    assert labelled_sample(docs, labels, 7, 10**9).count() <= 7
+    some = labelled_sample(docs, labels, 10_000, 1000).collect()
+    assert 0 < sum(len(r.text) for r in some) <= 1000
+
+
 def test_gradients_match_small_changes():
     rng = np.random.default_rng(0)
     words, mask = rng.standard_normal((5, 3, 4)), np.array([[1, 1, 1], [1, 1, 1], [1, 1, 0], [1, 1, 0], [1, 0, 0]], float)

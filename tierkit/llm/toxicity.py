@@ -1,7 +1,8 @@
 """Toxicity scores from a small recurrent network that reads every window of a text.
 
-Each word enters as evidence from labelled documents: how much more often the word itself, and its
-beginnings of several lengths, occur in toxic ones. A bidirectional gated recurrent network reads
+Each word enters as evidence from labelled documents: how much more often the word itself, its
+beginnings of several lengths, and the runs of characters anywhere in it occur in toxic ones. So an
+insult is seen behind a changed beginning, too. A bidirectional gated recurrent network reads
 overlapping windows of words, attention pools its states into one logit per window, and a document's
 score comes from its most suspicious windows. The network is trained with numpy on the Spark driver
 from a bounded sample of labelled rows; scoring runs in the tasks over whole texts.
@@ -14,28 +15,53 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierkit.llm.words import LETTERS, hash_spans, slices_by_bytes, text_bytes, word_bounds
 
 # The network is fitted on at most this many labelled documents, picked by a hash of their ids.
 SAMPLE_DOCUMENTS = 8000
+# ... with at most so many bytes of text together; the Spark driver holds them.
+SAMPLE_BYTES = 16 << 20
 PREFIX_BYTES = (3, 5, 7, 9)
+RUN_BYTES = 4
 EVIDENCE_CELLS = 1 << 21
 WINDOW_WORDS, WINDOW_STEP = 32, 16
 HIDDEN = 8
 STEPS, BATCH, LEARNING_RATE = 450, 256, 0.01
+# In this share of the windows it learns from, the network reads characters only, so that it comes to rely on them, too.
+HIDDEN_WORDS = 0.3
 # After these steps the network picks anew which window of each text it learns from.
 PICK_AFTER = (30, 60, 120, 220, 350, STEPS)
 WINDOWS_AT_ONCE = 4096
+INPUTS = 1 + len(PREFIX_BYTES) + 2
 
 
-def _units(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Evidence cells of every word, one column for the word and one per beginning (-1 if too short), and text bounds."""
+@dataclass
+class Units:
+    """What the words of some texts are looked up by: evidence cells of words and of the runs of characters in them."""
+
+    words: np.ndarray  # a column for the word and one per beginning, -1 if it is too short
+    runs: np.ndarray
+    first_run: np.ndarray  # of each word, with the end last
+    bounds: np.ndarray  # first word of each text, with the end last
+
+    def of(self, texts: np.ndarray) -> Units:
+        """The units of the texts that a mask picks."""
+        words = np.repeat(texts, np.diff(self.bounds))
+        runs = np.repeat(words, np.diff(self.first_run))
+        starts = lambda counts: np.concatenate([[0], np.cumsum(counts)])
+        return Units(
+            self.words[words], self.runs[runs], starts(np.diff(self.first_run)[words]), starts(np.diff(self.bounds)[texts])
+        )
+
+
+def _units(column: pa.Array) -> Units:
     data, starts = text_bytes(pc.utf8_lower(column))
     if not len(data):
-        return np.zeros((0, 1 + len(PREFIX_BYTES)), np.int32), np.zeros(len(starts), np.int64)
+        none = np.zeros(0, np.int32)
+        return Units(np.zeros((0, 1 + len(PREFIX_BYTES)), np.int32), none, np.zeros(1, np.int64), np.zeros(len(starts), np.int64))
     begins, ends = word_bounds(data, starts, LETTERS)
     cells = np.full((len(begins), 1 + len(PREFIX_BYTES)), -1, np.int32)
     for kind, size in enumerate((None, *PREFIX_BYTES)):
@@ -43,7 +69,12 @@ def _units(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         stop = ends if size is None else begins[long] + size
         hashes = hash_spans(data, begins[long], stop) + np.uint64(kind)
         cells[long, kind] = (hashes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(43)).astype(np.int32)
-    return cells, np.searchsorted(begins, starts)
+    counts = np.maximum(ends - begins - RUN_BYTES + 1, 0)
+    first_run = np.concatenate([[0], np.cumsum(counts)])
+    at = np.arange(first_run[-1]) + np.repeat(begins - first_run[:-1], counts)
+    spelled = sum(data[at + place].astype(np.uint32) << np.uint32(8 * place) for place in range(RUN_BYTES))
+    runs = (spelled * np.uint32(2654435761) >> np.uint32(11)).astype(np.int32)
+    return Units(cells, runs, first_run, np.searchsorted(begins, starts))
 
 
 def _evidence(cells: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -58,8 +89,30 @@ def _evidence(cells: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> np.nd
     return (odds * seen / (seen + 2) / 4).astype(np.float32)
 
 
-def _inputs(cells: np.ndarray, evidence: np.ndarray) -> np.ndarray:
-    return np.where(cells >= 0, evidence[cells], np.float32(0))
+@dataclass
+class Evidence:
+    """What labelled texts say about words, their beginnings, and runs of characters."""
+
+    words: np.ndarray
+    runs: np.ndarray
+
+    @staticmethod
+    def learn(units: Units, toxic: np.ndarray) -> Evidence:
+        return Evidence(
+            _evidence(units.words, units.bounds, toxic), _evidence(units.runs, units.first_run[units.bounds], toxic)
+        )
+
+    def inputs(self, units: Units) -> np.ndarray:
+        """What the network reads of each word: evidence of word and beginnings, then highest and mean of its runs."""
+        read = np.zeros((len(units.words), INPUTS), np.float32)
+        read[:, :-2] = np.where(units.words >= 0, self.words[units.words], np.float32(0))
+        counts = np.diff(units.first_run)
+        some = np.flatnonzero(counts)
+        if len(some):
+            found, firsts = self.runs[units.runs], units.first_run[some]
+            read[some, -2] = np.maximum.reduceat(found, firsts)
+            read[some, -1] = np.add.reduceat(found, firsts) / counts[some]
+        return read
 
 
 def _windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -200,15 +253,15 @@ def _fit_logistic(features: np.ndarray, labels: np.ndarray, steps: int = 30) ->
 class ToxicityModel:
     """What scoring needs: word evidence, network weights and the final weighting of windows."""
 
-    evidence: np.ndarray
+    evidence: Evidence
     weights: dict[str, np.ndarray]
     combine: np.ndarray
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Chance that each whole text is toxic. A text without words gets the score of an empty window."""
-        cells, bounds = _units(texts)
-        first, length, owner = _windows(bounds)
-        logits = _score_windows(self.weights, _inputs(cells, self.evidence), first, length)
+        units = _units(texts)
+        first, length, owner = _windows(units.bounds)
+        logits = _score_windows(self.weights, self.evidence.inputs(units), first, length)
         return _sigmoid(_summaries(logits, owner, len(texts)) @ self.combine)
 
 
@@ -219,15 +272,14 @@ def train_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     how far to trust it. It learns from each text's highest window, which is picked anew as it improves.
     """
     toxic = np.asarray(toxic, np.float32)
-    cells, bounds = _units(texts)
-    words = np.zeros((len(cells), 1 + len(PREFIX_BYTES)), np.float32)
+    units = _units(texts)
+    words = np.zeros((len(units.words), INPUTS), np.float32)
     half = np.random.default_rng(5).permutation(len(toxic)) % 2 == 0
-    in_half = np.repeat(half, np.diff(bounds))
+    in_half = np.repeat(half, np.diff(units.bounds))
     for side in (True, False):
-        own, counts = cells[in_half == side], np.diff(bounds)[half == side]
-        learned = _evidence(own, np.concatenate([[0], np.cumsum(counts)]), toxic[half == side])
-        words[in_half != side] = _inputs(cells[in_half != side], learned)
-    first, length, owner = _windows(bounds)
+        learned = Evidence.learn(units.of(half == side), toxic[half == side])
+        words[in_half != side] = learned.inputs(units.of(half != side))
+    first, length, owner = _windows(units.bounds)
     sums = np.concatenate([[0], np.cumsum(np.maximum(words, 0).sum(1))])
     logits = (sums[first + length] - sums[first]).astype(np.float32)
     weights = _new_weights(words.shape[1])
@@ -241,7 +293,9 @@ def train_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
             waiting = np.concatenate([waiting, rng.permutation(len(toxic))])
         chosen, waiting = waiting[:BATCH], waiting[BATCH:]
         at = highest[chosen]
-        for name, slope in _gradients(weights, *_gather(words, first[at], length[at]), toxic[chosen]).items():
+        read, mask = _gather(words, first[at], length[at])
+        read[:, rng.random(BATCH) < HIDDEN_WORDS, :-2] = 0
+        for name, slope in _gradients(weights, read, mask, toxic[chosen]).items():
             means[name] = 0.9 * means[name] + 0.1 * slope
             squares[name] = 0.99 * squares[name] + 0.01 * slope**2
             size = np.sqrt(squares[name] / (1 - 0.99**step)) + 1e-8
@@ -250,16 +304,24 @@ def train_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
             logits = _score_windows(weights, words, first, length)
             highest = pick()
     combine = _fit_logistic(_summaries(logits, owner, len(toxic)), toxic) if len(toxic) else np.zeros(4)
-    return ToxicityModel(_evidence(cells, bounds, toxic > 0), weights, combine)
+    return ToxicityModel(Evidence.learn(units, toxic > 0), weights, combine)
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """At most ``most`` labelled documents (text and toxic), picked by a hash of their ids; one row per id."""
+def labelled_sample(
+    documents: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUMENTS, most_bytes: int = SAMPLE_BYTES
+) -> DataFrame:
+    """Labelled documents (text and toxic) in the order of a hash of their ids, one row per id.
+
+    At most ``most`` documents with ``most_bytes`` of text together; texts are taken whole or not at all.
+    """
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    # At most ``most`` ids.
-    texts = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").groupBy("doc_id")
-    return texts.agg(F.first("text").alias("text"), F.first("toxic").alias("toxic")).orderBy("doc_id").select("text", "toxic")
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    picked = F.broadcast(known.orderBy(*order).limit(most))  # at most ``most`` ids
+    sizes = documents.select("doc_id", F.octet_length("text").alias("bytes")).join(picked, "doc_id").groupBy("doc_id", "toxic")
+    total = F.sum("bytes").over(Window.orderBy(*order))
+    fitting = sizes.agg(F.max("bytes").alias("bytes")).withColumn("total", total).filter(F.coalesce("total", F.lit(0)) <= most_bytes)
+    texts = documents.select("doc_id", "text").join(F.broadcast(fitting.select("doc_id", "toxic")), "doc_id").groupBy("doc_id")
+    return texts.agg(F.max("text").alias("text"), F.first("toxic").alias("toxic")).orderBy("doc_id").select("text", "toxic")
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
