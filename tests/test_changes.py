@@ -1,6 +1,8 @@
+import datetime as dt
+
 from pyspark.sql import functions as F
 
-from oracle import assert_matches_sql, duckdb_over, diff_rows
+from oracle import assert_matches_sql, duckdb_over, diff_rows, normalized
 from tierkit.plans import raw_changes
 from tierkit.session import new_work_dir
 from tierkit.sources.tables import stream_table
@@ -107,3 +109,33 @@ def test_fan_in_widens_when_the_wide_source_arrives(spark):
     second = fan_in(stream, ("raw", "raw2"), f"{root}/bronze", f"{root}/ckpt")
     assert "description_state" in spark.read.parquet(f"{root}/bronze").columns
     assert sorted(map(tuple, second.collect())) == [(1, 3.0, "nine", "raw"), (2, 7.0, "seven", "raw2")]
+
+
+def test_restored_tables_match_sql(spark, data_dir):
+    from tierkit.plans import raw_changes
+
+    assert_matches_sql(raw_changes.raw_tables_as_of(spark, data_dir), raw_changes.RAW_TABLES_AS_OF_SQL, data_dir)
+
+
+def test_later_changes_lead_from_a_restored_table_to_the_present(spark, data_dir):
+    from tierkit.functions.times import local_timestamp_literal
+    from tierkit.operators.changes import apply_changes, table_as_of
+
+    changes = spark.read.parquet(f"{data_dir}/raw_changes.parquet")
+    keys, middle = ["source_table", "idx"], local_timestamp_literal(dt.datetime(2024, 7, 1))
+    then = table_as_of(changes, keys, middle)
+    now = apply_changes(then, changes.filter(changes._commit_timestamp > middle), keys)
+    present = table_as_of(changes, keys)
+    assert 0 < then.count() != present.count()
+    assert normalized(now.collect()) == normalized(present.collect())
+
+
+def test_a_key_deleted_and_inserted_again_is_present(spark):
+    from tierkit.operators.changes import table_as_of
+
+    # made-up changes: key 3 is replaced within one version
+    log = [(1, "a", "insert", 1), (1, "a", "delete", 2), (1, "b", "insert", 5), (2, "x", "insert", 1), (2, "x", "delete", 3),
+           (3, "old", "delete", 4), (3, "new", "insert", 4), (4, None, "update_postimage", 2), (4, "q", "update_preimage", 2)]
+    rows = [(*row, dt.datetime(2024, 1, row[3])) for row in log]
+    changes = spark.createDataFrame(rows * 2, "idx long, value string, _change_type string, _commit_version long, _commit_timestamp timestamp_ntz")
+    assert sorted(map(tuple, table_as_of(changes, ["idx"]).collect())) == [(1, "b", 5), (3, "new", 4), (4, None, 2)]

@@ -75,3 +75,8 @@ def test_city_change_feed_law(spark, data_dir):
             elif r._change_type == "delete":
                 state.pop(r.id)
         assert set(state.values()) == versions[k - 1]
+
+
+def test_the_fetch_diff_of_no_rows_is_empty(spark, tiny_dir, tmp_path):
+    spark.read.parquet(f"{tiny_dir}/city_list.parquet").limit(0).write.parquet(str(tmp_path / "city_list.parquet"))
+    assert cities.city_fetch_diff(spark, str(tmp_path)).collect() == []

@@ -104,3 +104,31 @@ def test_cells_within_takes_pages_and_an_area(spark):
     some = cells_within(cells, pages=(2, 3), rows=(1, 2), columns=(0, 0))
     assert sorted((r.page, r.row, r.col) for r in some.collect()) == [(2, 1, 0), (2, 2, 0), (3, 1, 0), (3, 2, 0)]
     assert cells_within(cells).count() == 36
+
+
+def test_tables_are_chosen_by_area_and_layout(spark):
+    from tierkit.operators.grids import AREA_SCHEMA, cells_in_areas
+
+    # made-up pages of 10 rows and 4 columns; the second layout has its table in the lower right quarter
+    rows = [(doc, layout, page, row, col, f"{row}.{col}") for doc, layout in ((1, "a"), (2, "b"), (3, "c")) for page in (1, 2)
+            for row in range(10) for col in range(4)]
+    cells = spark.createDataFrame(rows, "doc_id long, layout string, page int, row int, col int, text string")
+    areas = spark.createDataFrame([
+        ("a", "left", None, 1, 0.0, 0.0, 100.0, 50.0), ("a", "top", 2, None, 0.0, 0.0, 20.0, 100.0),
+        ("b", "corner", None, None, 50.0, 50.0, 100.0, 100.0),
+    ], AREA_SCHEMA)
+    found = {}
+    for r in cells_in_areas(cells, areas).collect():
+        found.setdefault((r.doc_id, r.table_name, r.page), {})[r.row, r.col] = r.text
+    grid = lambda down, across, first: {(i, j): f"{i + first[0]}.{j + first[1]}" for i in range(down) for j in range(across)}
+    assert found == {
+        (1, "left", 1): grid(10, 2, (0, 0)), (1, "top", 2): grid(2, 4, (0, 0)),
+        (2, "corner", 1): grid(5, 2, (5, 2)), (2, "corner", 2): grid(5, 2, (5, 2)),
+    }
+
+
+def test_both_tables_of_every_page_are_found(spark, data_dir):
+    found = documents.doc_table_areas(spark, data_dir)
+    pages = spark.read.parquet(f"{data_dir}/doc_cells.parquet").select("doc_id", "page").distinct().count()
+    assert found.select("doc_id", "page", "table_name").distinct().count() == 2 * pages
+    assert found.filter("cells[0] = 'Categoria'").select("table_name").distinct().collect() == [("vehicles",)]

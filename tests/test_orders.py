@@ -215,3 +215,28 @@ def test_newest_wins_whatever_the_order_of_batches(spark):
         for at in order:
             out = upsert_newest(spark.createDataFrame(batches[at], "k int, n int, v string"), path, ["k"], ["n"], partition_by=["k"])
         assert sorted((r.k, r.v) for r in out.collect()) == [(1, "new"), (2, "x")]
+
+
+def test_empty_and_missing_partition_values_stay_apart(spark):
+    from tierkit.operators.merge import append_rows, read_table_at, upsert, upsert_newest
+
+    schema = "id long, region string, version long, value string"
+    stored = [(1, None, 1, "a"), (2, None, 1, "b"), (3, None, 1, "c"), (4, "", 1, "d"), (5, "x", 1, "e")]
+    rows = lambda table: sorted(map(tuple, table.select("id", "region", "version", "value").collect()), key=repr)
+    for batch, expected in (
+        ([(9, "", 2, "new")], stored + [(9, "", 2, "new")]),
+        ([(4, "", 2, "changed")], [row for row in stored if row[0] != 4] + [(4, "", 2, "changed")]),
+        ([(1, None, 2, "more")], None),
+    ):
+        path = new_work_dir(spark, "regions")
+        upsert(spark.createDataFrame(stored, schema), path, ["id"], ["region"])
+        table = upsert(spark.createDataFrame(batch, schema), path, ["id"], ["region"])
+        # A NULL in the match columns never matches, so that row is added.
+        assert rows(table) == sorted(expected or stored + batch, key=repr)
+        newest = new_work_dir(spark, "regions")
+        upsert_newest(spark.createDataFrame(stored, schema), newest, ["id", "region"], ["version"], partition_by=["region"])
+        table = upsert_newest(spark.createDataFrame(batch, schema), newest, ["id", "region"], ["version"], partition_by=["region"])
+        assert rows(table) == sorted(expected or [row for row in stored if row[0] != 1] + batch, key=repr)
+    frame = spark.createDataFrame(stored, schema)
+    append_rows(frame, path, ["region"])
+    assert read_table_at(frame, path, ["region"]).filter("region = ''").count() == 2

@@ -98,6 +98,35 @@ def filter_changes(changes: DataFrame, types: Sequence[str] = ("insert", "update
     return changes.filter(F.col("_change_type").isin(*types))
 
 
+def table_as_of(changes: DataFrame, keys: Sequence[str], as_of: Column | None = None) -> DataFrame:
+    """The rows of a table as its changes left it, at the time ``as_of`` or by now.
+
+    Of every key the highest commit version decides: its post-image or, without one, its insert; a
+    version that only deletes the key leaves no row. Changes may be repeated and come in any order.
+    The deciding ``_commit_version`` stays with the row; the other columns of the change log do not.
+
+    One partial aggregate, so a key with many changes is reduced before the shuffle.
+    """
+    kind = F.col("_change_type")
+    images = filter_changes(changes, ("insert", "update_postimage", "delete"))
+    if as_of is not None:
+        images = images.filter(F.col("_commit_timestamp") <= as_of)
+    values = [c for c in changes.columns if c not in (*keys, "_change_type", "_commit_version", "_commit_timestamp")]
+    strength = F.when(kind == "update_postimage", 2).when(kind == "insert", 1).otherwise(0)
+    newest = images.groupBy(*keys).agg(
+        F.max_by(F.struct(strength.alias("strength"), *values), F.struct("_commit_version", strength)).alias("row"),
+        F.max("_commit_version").alias("_commit_version"),
+    )
+    present = newest.filter("row.strength > 0")
+    return present.select(*keys, *[F.col(f"row.`{v}`").alias(v) for v in values], "_commit_version")
+
+
+def apply_changes(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``table``, as ``table_as_of`` gives it, after the changes made since; repeated ones count once."""
+    held = table.withColumns({"_change_type": F.lit("insert"), "_commit_timestamp": F.lit(None).cast("timestamp_ntz")})
+    return table_as_of(changes.select(*held.columns).unionByName(held), keys).select(*table.columns)
+
+
 def load_history(
     changes: DataFrame,
     table_col: str = "source_table",

@@ -37,6 +37,36 @@ def cells_within(
     return cells
 
 
+AREA_SCHEMA = (
+    "layout string, table_name string, first_page int, last_page int, top double, left double, bottom double, right double"
+)
+
+
+def cells_in_areas(cells: DataFrame, areas: DataFrame) -> DataFrame:
+    """The cells of each chosen table, where tables are set by page range and area per document layout.
+
+    ``cells`` carries a ``layout`` besides ``doc_id, page, row, col, text``. ``areas`` has a row per table (see
+    ``AREA_SCHEMA``): edges are percentages of the page, from its top and left; a page bound that is NULL is
+    open. A cell belongs to an area that holds its middle, and to every such area where they overlap. Output:
+    ``table_name`` and the columns of ``cells``, rows and columns numbered from the area's first one.
+
+    A page is as large as its last row and column. Its size comes from a window over the page, so cells are
+    dealt out once; the few areas are joined on the layout.
+    """
+    page = Window.partitionBy(*PAGE)
+    place = lambda name: (F.col(name) + 0.5) * 100 / (F.max(name).over(page) + 1)
+    scaled = cells.select("*", place("row").alias("__down"), place("col").alias("__across"))
+    held = scaled.join(areas, "layout").filter(
+        (F.col("page") >= F.coalesce("first_page", "page"))
+        & (F.col("page") <= F.coalesce("last_page", "page"))
+        & (F.col("__down") >= F.col("top")) & (F.col("__down") < F.col("bottom"))
+        & (F.col("__across") >= F.col("left")) & (F.col("__across") < F.col("right"))
+    )
+    table = Window.partitionBy(*PAGE, "table_name")
+    numbered = {name: (F.col(name) - F.min(name).over(table)).cast("int") for name in ("row", "col")}
+    return held.withColumns(numbered).select("table_name", *cells.columns)
+
+
 def cells_to_grid(cells: DataFrame, header_rows: int = 3) -> DataFrame:
     """Rows of each page with blank rows, blank columns and header rows dropped.
 

@@ -17,12 +17,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 from tierkit.functions.times import local_timestamp_literal
 from tierkit.session import materialize, new_work_dir, release
 from tierkit.sources.tables import read_path_table, table_exists
-from tierkit.storage import read_text, remove_own_folder, write_text
+from tierkit.storage import any_path_matches, read_text, remove_own_folder, write_text
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,6 +92,29 @@ def membership(column: Column, values: list) -> Column:
     return condition
 
 
+# Spark puts empty text and NULL in the same partition folder and reads NULL back. Empty text is therefore stored as this.
+EMPTY_TEXT = "__EMPTY_TEXT__"
+
+
+def _text_partitions(df: DataFrame, partition_by: Sequence[str]) -> list[str]:
+    return [name for name in partition_by if isinstance(df.schema[name].dataType, StringType)]
+
+
+def _naming_empty_text(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows as they are written: empty partition texts get a folder of their own."""
+    named = {n: F.when(F.col(f"`{n}`") == "", EMPTY_TEXT).otherwise(F.col(f"`{n}`")) for n in _text_partitions(df, partition_by)}
+    return df.withColumns(named) if named else df
+
+
+def _restoring_empty_text(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    """Rows as they were given, for a table that has folders of empty texts."""
+    for name in _text_partitions(df, partition_by):
+        above = "*/" * list(partition_by).index(name)
+        if any_path_matches(f"{path.rstrip('/')}/{above}{name}={EMPTY_TEXT}"):
+            df = df.withColumn(name, F.when(F.col(f"`{name}`") == EMPTY_TEXT, "").otherwise(F.col(f"`{name}`")))
+    return df
+
+
 def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Rows of one table partition gathered into few tasks before a partitioned write.
 
@@ -103,7 +126,7 @@ def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
-    writer = _clustered(df, partition_by).write.mode(mode)
+    writer = _clustered(_naming_empty_text(df, partition_by), partition_by).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -122,7 +145,7 @@ def create_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Appends rows to a table, creating it when missing."""
-    writer = _clustered(df, partition_by).write.mode("append")
+    writer = _clustered(_naming_empty_text(df, partition_by), partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -134,7 +157,8 @@ def read_table_at(df_like: DataFrame, path: str, partition_by: Sequence[str] = (
     The known schema spares listing every file's footer, which a table with
     many partitions would make slow.
     """
-    return df_like.sparkSession.read.schema(df_like.schema).parquet(path)
+    table = df_like.sparkSession.read.schema(df_like.schema).parquet(path)
+    return _restoring_empty_text(table, path, partition_by)
 
 
 def _replacement_note(path: str) -> str:

@@ -126,6 +126,8 @@ def city_fetch_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     bounds = cities.agg(
         F.min(F.to_date("fetched_at")).alias("first"), F.max(F.to_date("fetched_at")).alias("last")
     ).first()
+    if bounds["first"] is None:
+        return table_diff(cities.select(*CITY_COLUMNS), cities.select(*CITY_COLUMNS), ("only_first", "only_last"))
     sides = []
     for day in (bounds["first"], bounds["last"]):
         start, end = _day_range(day)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierkit.functions.numbers import parse_decimal_comma, zero_filled_integer
-from tierkit.operators.grids import cells_to_grid, name_cells, split_clumped, stitch_split_rows
+from tierkit.operators.grids import AREA_SCHEMA, cells_in_areas, cells_to_grid, name_cells, split_clumped, stitch_split_rows
 from tierkit.operators.merge import create_table
 from tierkit.session import new_work_dir
 from tierkit.sinks.files import write_csv
@@ -161,3 +163,29 @@ def efficiency_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit("document").alias("level"), "doc_id", F.lit(None).cast("string").alias("categoria"), "n_rows"
         )
     )
+
+
+# The efficiency documents hold two tables side by side: what a vehicle is, in the first ten columns, and what was
+# measured. The layout of 2021 has a column less, so its tables meet further to the right.
+DOCUMENT_AREAS = [
+    ("2021", "vehicles", 1, None, 0.0, 0.0, 100.0, 43.4),
+    ("2021", "measurements", 1, None, 0.0, 43.4, 100.0, 100.0),
+    ("2022", "vehicles", 1, None, 0.0, 0.0, 100.0, 41.6),
+    ("2022", "measurements", 1, None, 0.0, 41.6, 100.0, 100.0),
+]
+
+
+def doc_table_areas(spark: SparkSession, data_dir: str, areas: Sequence[tuple] = tuple(DOCUMENT_AREAS)) -> DataFrame:
+    """The tables chosen by page range and relative area of the page, with settings for each document layout.
+
+    A document's layout is the year in its name. Output: a row per row of a table on a page, with the texts of
+    its cells in order (blank ones NULL). Rows without any text are left out.
+    """
+    cells = _cells(spark, data_dir).withColumn("layout", F.regexp_extract("doc_name", r"(20\d\d)", 1))
+    chosen = cells_in_areas(cells, spark.createDataFrame(list(areas), AREA_SCHEMA))
+    text = F.when(F.col("text") != "", F.col("text"))
+    rows = chosen.groupBy("doc_id", "layout", "table_name", "page", "row").agg(
+        F.array_sort(F.collect_list(F.struct("col", text.alias("text")))).alias("cells")
+    )
+    filled = rows.withColumn("cells", F.col("cells.text"))
+    return filled.filter(F.exists("cells", lambda cell: cell.isNotNull()))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tierkit.operators.changes import latest_commit, load_history
+from tierkit.functions.times import local_timestamp_literal
+from tierkit.operators.changes import latest_commit, load_history, table_as_of
 from tierkit.operators.merge import append_rows
 from tierkit.session import new_work_dir
 from tierkit.sources.tables import read_path_table, read_table, stream_table
@@ -106,3 +109,24 @@ des AS (SELECT idx, description FROM k WHERE source_table = 'raw2' QUALIFY row_n
         ORDER BY _commit_timestamp DESC, (_change_type = 'update_postimage') DESC) = 1)
 SELECT val.idx, val.v AS value, des.description, val.source_table FROM val LEFT JOIN des USING (idx)
 """
+
+
+# Both raw tables are restored as they stood at this time.
+RESTORE_TIME = dt.datetime(2024, 7, 1)
+
+
+def raw_tables_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = RESTORE_TIME) -> DataFrame:
+    """The rows of both raw tables at a given time, restored from their change log, deletes included."""
+    changes = read_table(spark, data_dir, "raw_changes")
+    restored = table_as_of(changes, ["source_table", "idx"], local_timestamp_literal(as_of))
+    return restored.select("source_table", "idx", "value", "description", "_commit_version")
+
+
+RAW_TABLES_AS_OF_SQL = """
+WITH c AS (SELECT *, CASE _change_type WHEN 'update_postimage' THEN 2 WHEN 'insert' THEN 1 ELSE 0 END AS strength
+           FROM raw_changes
+           WHERE _commit_timestamp <= TIMESTAMP '2024-07-01 00:00:00' AND _change_type <> 'update_preimage'),
+n AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY source_table, idx
+                                                 ORDER BY _commit_version DESC, strength DESC) = 1)
+SELECT source_table, idx, value, description, _commit_version FROM n WHERE strength > 0
+"""

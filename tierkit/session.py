@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from tierkit.storage import qualified_path, remove_own_folder
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -25,7 +27,9 @@ def shared_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
-        return configured.rstrip("/")
+        # Tasks that write files themselves need the scheme of Spark's default file system, unless that is the local one.
+        named = qualified_path(configured, spark)
+        return (configured if named.startswith("file:") else named).rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
@@ -58,8 +62,6 @@ def materialize(df, name: str):
 
 def release(stored) -> None:
     """Deletes the folder of a frame made by ``materialize`` once nothing reads it any more."""
-    from tierkit.storage import remove_own_folder
-
     path = getattr(stored, "stored_at", None)
     if path is not None:
         remove_own_folder(path)

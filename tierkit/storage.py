@@ -12,12 +12,24 @@ def _hadoop_path(path: str, spark: SparkSession | None = None):
     return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
 
 
+def qualified_path(path: str, spark: SparkSession | None = None) -> str:
+    """The path with its scheme, as Spark resolves it, for code that runs outside Spark's readers and writers."""
+    filesystem, target = _hadoop_path(path, spark)
+    return filesystem.makeQualified(target).toString()
+
+
 def remove_own_folder(path: str) -> None:
     """Deletes a folder this job created earlier in the same run (staging data)."""
     filesystem, target = _hadoop_path(path)
     filesystem.delete(target, True)
 
 
+def any_path_matches(pattern: str) -> bool:
+    """Whether a path matches a glob."""
+    filesystem, target = _hadoop_path(pattern)
+    return bool(filesystem.globStatus(target))
+
+
 def path_exists(path: str) -> bool:
     filesystem, target = _hadoop_path(path)
     return filesystem.exists(target)
