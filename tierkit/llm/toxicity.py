@@ -23,9 +23,10 @@ from tierkit.llm.words import LETTERS, hash_spans, slices_by_bytes, text_bytes,
 # The network is fitted on at most this many labelled documents, picked by a hash of their ids.
 SAMPLE_DOCUMENTS = 8000
 # ... with at most so many bytes of text together; the Spark driver holds them.
-SAMPLE_BYTES = 16 << 20
+SAMPLE_BYTES = 8 << 20
 PREFIX_BYTES = (3, 5, 7, 9)
 RUN_BYTES = 4
+PART_BYTES = 1 << 19
 EVIDENCE_CELLS = 1 << 21
 WINDOW_WORDS, WINDOW_STEP = 32, 16
 HIDDEN = 8
@@ -77,6 +78,19 @@ def _units(column: pa.Array) -> Units:
     return Units(cells, runs, first_run, np.searchsorted(begins, starts))
 
 
+def _units_in_parts(texts: pa.Array) -> Units:
+    """The units of many texts, found a part at a time, which takes a fraction of the memory."""
+    batches = slices_by_bytes([pa.RecordBatch.from_arrays([texts], ["text"])], most=PART_BYTES)
+    parts = [_units(batch["text"]) for batch in batches] or [_units(texts)]
+    joined = lambda counts: np.concatenate([[0], np.cumsum(np.concatenate([np.diff(c) for c in counts]))])
+    return Units(
+        np.concatenate([part.words for part in parts]),
+        np.concatenate([part.runs for part in parts]),
+        joined([part.first_run for part in parts]),
+        joined([part.bounds for part in parts]),
+    )
+
+
 def _evidence(cells: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Shrunken log odds of each cell: how much likelier a toxic document holds it than another."""
     counts = np.zeros((2, EVIDENCE_CELLS), np.float32)
@@ -85,6 +99,7 @@ def _evidence(cells: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> np.nd
         counts[int(label), held[held >= 0]] += 1
     seen = counts.sum(0)
     documents = np.bincount(toxic.astype(int), minlength=2) + 2
+    documents = documents.astype(np.float32)
     odds = np.log((counts[1] + 1) / documents[1]) - np.log((counts[0] + 1) / documents[0])
     return (odds * seen / (seen + 2) / 4).astype(np.float32)
 
@@ -272,7 +287,7 @@ def train_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     how far to trust it. It learns from each text's highest window, which is picked anew as it improves.
     """
     toxic = np.asarray(toxic, np.float32)
-    units = _units(texts)
+    units = _units_in_parts(texts)
     words = np.zeros((len(units.words), INPUTS), np.float32)
     half = np.random.default_rng(5).permutation(len(toxic)) % 2 == 0
     in_half = np.repeat(half, np.diff(units.bounds))
