@@ -265,9 +265,11 @@ def _compare_tiles(percent: int, sketch_size: int):
     needed = least_shared(percent / 100, sketch_size) / sketch_size
 
     def run(table: pa.Table) -> pa.Table:
-        first = np.array(table["tile"]) == np.array(table["tile_a"])
-        node, group, size = (np.array(table[c]) for c in ("node", "g", "n_shingles"))
-        held = [np.frombuffer(h, np.uint64) for h in table["hashes"].to_pylist()]
+        members = table["members"].combine_chunks()
+        first = np.repeat(np.array(table["tile"]) == np.array(table["tile_a"]), members.value_lengths())
+        members = members.flatten()
+        node, group, size = (members.field(c).to_numpy() for c in ("node", "g", "n_shingles"))
+        held = [np.frombuffer(h, np.uint64) for h in members.field("hashes").to_pylist()]
         left = np.flatnonzero(first)
         right = left if first.all() else np.flatnonzero(~first)
         # Up to the lower of two sketches' limits both are complete; a sketch of a whole set has none.
@@ -302,12 +304,13 @@ def _compare_tiles(percent: int, sketch_size: int):
 def _judge_long_lists(own: DataFrame, nodes: DataFrame, percent: int, sketch_size: int) -> DataFrame:
     """Pairs of long lists in different groups that may be similar, as ``_judge_pairs`` gives them.
 
-    Nodes with the same least list are neighbours, so the many lists that a family of documents shares name
-    few pairs of tiles. A list without nodes outside its central group has nothing left to compare.
+    Nodes with the same least list and group are neighbours, so the many lists that a family of documents
+    shares name few pairs of tiles. Tiles without nodes outside a list's central group are not compared with
+    each other, as they are linked already. A tile with its sketches is one row.
     """
     mixed = own.join(own.filter("outside").select("list").distinct(), "list", "left_semi")
     placed = mixed.groupBy("node").agg(F.min("list").alias("family"), F.first("g").alias("g"))
-    placed = placed.repartitionByRange("family", "node").sortWithinPartitions("family", "node")
+    placed = placed.repartitionByRange("family", "g", "node").sortWithinPartitions("family", "g", "node")
     tiles = materialize(
         placed.select("node", "g", F.floor(F.monotonically_increasing_id() / TILE_NODES).alias("tile")), "tiles"
     )
@@ -315,7 +318,9 @@ def _judge_long_lists(own: DataFrame, nodes: DataFrame, percent: int, sketch_siz
     side = lambda name: met.select("list", F.col("tile").alias(f"tile_{name}"), F.col("outside").alias(f"outside_{name}"))
     pairs = side("a").join(side("b"), "list").filter("tile_a <= tile_b and (outside_a or outside_b)")
     pairs = pairs.select("tile_a", "tile_b").distinct()
-    members = tiles.join(nodes.select("node", "n_shingles", "hashes"), "node")
+    members = tiles.join(nodes.select("node", "n_shingles", "hashes"), "node").groupBy("tile").agg(
+        F.collect_list(F.struct("node", "g", "n_shingles", "hashes")).alias("members")  # TILE_NODES at most
+    )
     sent = pairs.withColumn("tile", F.explode(F.array_distinct(F.array("tile_a", "tile_b")))).join(members, "tile")
     return sent.groupBy("tile_a", "tile_b").applyInArrow(_compare_tiles(percent, sketch_size), JUDGED)
 
