@@ -89,6 +89,14 @@ def test_a_family_of_unlike_texts_makes_no_row_for_each_pair(spark, monkeypatch)
     assert sum(judged) < 10 * len(texts)
 
 
+def test_marked_ids_are_found_again(spark):
+    texts = spark.createDataFrame([(i, "t") for i in range(-2000, 2000)] + [(None, "t")], "doc_id long, text string")
+    wanted = [row for row in texts.select("doc_id").collect() if row.doc_id is None or row.doc_id % 7 == 0]
+    marks = near_copies._mark_ids(spark.createDataFrame(wanted, "doc_id long"))
+    found = {row.doc_id for row in near_copies._with_marked_ids(texts, marks).collect()}
+    assert {row.doc_id for row in wanted} <= found and len(found) < len(wanted) + 20
+
+
 def test_one_row_of_each_group_stays(spark):
     text = "a b c d e f g h"
     rows = [(4, text, 1), (2, text, 2), (2, text, 3), (2, "x y", 4), (None, "z", 5), (None, "z", 6), (7, None, 7), (7, None, 8)]

@@ -20,7 +20,7 @@ from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -35,6 +35,8 @@ SIMILARITY_PERCENT = 75
 MISS_CHANCE = 1e-9
 COUNT_CELLS = 1 << 20
 COUNT_BLOCKS = 64
+ID_CELLS = 1 << 26
+BUCKET_BITS = 1 << 15  # of Spark's bitmap functions
 SHORT_LIST = 8
 TILE_NODES = 64
 
@@ -204,6 +206,35 @@ def _with_hashes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs
 
 
+def _id_cell() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(ID_CELLS)) + 1
+
+
+def _mark_ids(ids: DataFrame) -> np.ndarray:
+    """A bit for each of a fixed number of cells, set where one of the ids falls."""
+    cell = ids.select(_id_cell().alias("cell"))
+    marks = cell.groupBy(F.bitmap_bucket_number("cell").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits")
+    )
+    table = np.zeros((ID_CELLS // BUCKET_BITS, BUCKET_BITS // 8), np.uint8)
+    for bucket, bits in marks.collect():  # ID_CELLS bits at most
+        table[bucket - 1] = np.frombuffer(bits, np.uint8)
+    return table.reshape(-1)
+
+
+def _with_marked_ids(texts: DataFrame, marks: np.ndarray) -> DataFrame:
+    """The texts whose ids may be among the marked ones. Texts are neither shuffled nor joined for it."""
+    shared = texts.sparkSession.sparkContext.broadcast(marks)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cell = batch["cell"].to_numpy() - 1
+            marked = shared.value[cell >> 3] >> (cell & 7).astype(np.uint8) & 1
+            yield batch.select(["doc_id", "text"]).filter(pa.array(marked > 0))
+
+    return texts.select("doc_id", "text", _id_cell().alias("cell")).mapInArrow(run, texts.schema)
+
+
 def _judge_pairs(pairs: DataFrame, nodes: DataFrame, percent: int, sketch_size: int) -> DataFrame:
     """The pairs that may be similar by their sketches, and whether the sketches prove it (``linked``)."""
     held = _with_hashes(pairs, nodes).select("a", "b", "n_a", "n_b", "hashes_a", "hashes_b")
@@ -216,7 +247,7 @@ def _confirm(judged: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int
     undecided = judged.filter("not linked").select("a", "b").distinct()
     wanted = undecided.select(F.col("a").alias("node")).union(undecided.select("b")).distinct()
     wanted = nodes.join(wanted, "node", "left_semi").select("node", "digest", F.col("doc_id").alias("wanted_id"))
-    again = texts.join(wanted.select("wanted_id").distinct(), F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
+    again = _with_marked_ids(texts, _mark_ids(wanted.select(F.col("wanted_id").alias("doc_id"))))
     sets = again.mapInArrow(_describe_texts(0), f"{_described(texts)}, hashes binary")
     sets = sets.join(wanted.select("node", "digest"), "digest").groupBy("node")
     sets = materialize(sets.agg(F.first("n_shingles").alias("n_shingles"), F.first("hashes").alias("hashes")), "sets")
