@@ -1,5 +1,7 @@
 """Main-text extraction from pages made up for the tests."""
 
+import time
+
 import pytest
 
 from tierkit.llm.pages import extract_pages, main_text
@@ -58,6 +60,22 @@ def test_attributes_count_by_their_whole_name():
     assert main_text(html) == "See these gems and those, too."
 
 
+def test_ids_made_of_titles_cost_no_text():
+    html = (
+        '<article><h1 id="search">A</h1><p>One, two.</p><h2 id="related-work">Related work</h2><p>Three, four.</p>'
+        '<h2 id="discussion">Discussion</h2><section id="sharing-data"><h2>Sharing data</h2><p>Five, six.</p></section>'
+        '<section id="comments"><p>I liked it.</p></section></article>'
+    )
+    assert main_text(html) == "A\nOne, two.\nRelated work\nThree, four.\nDiscussion\nSharing data\nFive, six."
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a "', "<a '\"", "<script ", "<!", "<!--", "</", "</a ", "<a href='>"])
+def test_a_page_of_unclosed_tags_is_read_once(part):
+    started = time.process_time()
+    assert main_text("<p>Text, first.</p>" + part * (1_000_000 // len(part))).startswith("Text, first.")
+    assert time.process_time() - started < 10
+
+
 def test_unclosed_tags_and_short_articles():
     assert main_text("<article><h1>T</h1><p><b>One.<br><p>Two<p>Three</article><footer>Foot, note.</footer>") == "T\nOne.\nTwo\nThree"
     assert main_text("<article><h1>Word</h1><p>Word</p></article>") == "Word\nWord"

@@ -18,9 +18,11 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+# A tag or quote that is never closed runs to the end of the page, so no part of a page is read over and over.
+INSIDE_TAG = r"""(?:[^>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*+"""
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|$)"""
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""",
+    rf"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b{INSIDE_TAG}(?:>|\Z).*?(?:</\1\s*>|\Z)"""
+    rf"""|<(/?)([a-zA-Z][^\s/>]*+)({INSIDE_TAG})(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE,
 )
 ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
@@ -44,6 +46,7 @@ ASIDE_TAGS = frozenset("nav footer aside menu dialog button".split())
 # Elements that seldom hold the article, but do where they wrap the page or are never closed.
 MARKED_TAGS = frozenset(["head", "form"])
 TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li ul ol dd dt dl td th tr tbody table figure figcaption".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE_TAGS = frozenset(["article", "main"])
 # Words in an element's class, id or role that mark it as no part of the article.
 ASIDE_WORDS = frozenset(
@@ -67,6 +70,9 @@ def _marks(tag: str, attributes: str, in_article: bool) -> set[str]:
         name, value = name.lower(), "".join(values).lower()
         if name in ("class", "id", "role"):
             words = set(WORD.findall(value))
+            # Generators make such ids of the titles in an article.
+            if name == "id" and in_article and (tag in HEADINGS or (tag == "section" and not words <= ASIDE_WORDS)):
+                continue
             marks |= words & ASIDE_WORDS
             if "header" in words and not in_article:
                 marks.add("header")
@@ -80,6 +86,7 @@ class _Page:
 
     def __init__(self) -> None:
         self.names, self.numbers, self.asides = [""], [0], [False]
+        self.in_link, self.in_article = [False], [False]
         self.elements = 0
         self.parts: list[str] = []
         self.linked = 0
@@ -89,7 +96,7 @@ class _Page:
     def add_text(self, text: str) -> None:
         if text and not self.asides[-1]:
             self.parts.append(text)
-            if "a" in self.names:
+            if self.in_link[-1]:
                 self.linked += len(text)
 
     def end_block(self) -> None:
@@ -102,7 +109,8 @@ class _Page:
     def pop_to(self, depth: int) -> None:
         if self.parts and not self.marks.keys().isdisjoint(self.numbers[depth:]):
             self.end_block()
-        del self.names[depth:], self.numbers[depth:], self.asides[depth:]
+        for stack in (self.names, self.numbers, self.asides, self.in_link, self.in_article):
+            del stack[depth:]
 
     def close_open(self, tags: set[str] | frozenset[str], within: set[str] | frozenset[str]) -> None:
         """Closes the nearest open element among ``tags``, unless one of ``within`` stands in between."""
@@ -122,7 +130,7 @@ class _Page:
             self.add_text(" ")
         if tag in VOID:
             return
-        in_article = not ARTICLE_TAGS.isdisjoint(self.names)
+        in_article = self.in_article[-1]
         aside = self.asides[-1] or tag in ASIDE_TAGS or (tag == "header" and not in_article)
         marks = set() if aside else _marks(tag, attributes, in_article)
         if marks or (aside and not self.asides[-1]):
@@ -133,6 +141,8 @@ class _Page:
         self.names.append(tag)
         self.numbers.append(self.elements)
         self.asides.append(aside)
+        self.in_link.append(self.in_link[-1] or tag == "a")
+        self.in_article.append(in_article or tag in ARTICLE_TAGS)
 
     def close(self, tag: str) -> None:
         if tag not in INLINE:
