@@ -206,6 +206,16 @@ def _with_hashes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs
 
 
+def _store(df: DataFrame, name: str) -> DataFrame:
+    """Stores a frame, then has Spark delete the shuffle files behind it.
+
+    Spark does so only once the plan is collected as garbage, for which a driver with free memory sees no need.
+    """
+    stored = materialize(df, name)
+    df.sparkSession._jvm.System.gc()
+    return stored
+
+
 def _id_cell() -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.lit(ID_CELLS)) + 1
 
@@ -243,17 +253,17 @@ def _judge_pairs(pairs: DataFrame, nodes: DataFrame, percent: int, sketch_size:
 
 def _confirm(judged: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The judged pairs whose full shingle sets are similar enough, stored."""
-    judged = materialize(judged, "judged")
+    judged = _store(judged, "judged")
     undecided = judged.filter("not linked").select("a", "b").distinct()
     wanted = undecided.select(F.col("a").alias("node")).union(undecided.select("b")).distinct()
     wanted = nodes.join(wanted, "node", "left_semi").select("node", "digest", F.col("doc_id").alias("wanted_id"))
     again = _with_marked_ids(texts, _mark_ids(wanted.select(F.col("wanted_id").alias("doc_id"))))
     sets = again.mapInArrow(_describe_texts(0), f"{_described(texts)}, hashes binary")
     sets = sets.join(wanted.select("node", "digest"), "digest").groupBy("node")
-    sets = materialize(sets.agg(F.first("n_shingles").alias("n_shingles"), F.first("hashes").alias("hashes")), "sets")
+    sets = _store(sets.agg(F.first("n_shingles").alias("n_shingles"), F.first("hashes").alias("hashes")), "sets")
     exact = _with_hashes(undecided, sets).select("a", "b", "hashes_a", "hashes_b")
     links = judged.filter("linked").select("a", "b").union(exact.mapInArrow(_judge_sets(percent), "a long, b long"))
-    links = materialize(links, "links")
+    links = _store(links, "links")
     release(judged)
     release(sets)
     return links
@@ -342,7 +352,7 @@ def _judge_long_lists(own: DataFrame, nodes: DataFrame, percent: int, sketch_siz
     mixed = own.join(own.filter("outside").select("list").distinct(), "list", "left_semi")
     placed = mixed.groupBy("node").agg(F.min("list").alias("family"), F.first("g").alias("g"))
     placed = placed.repartitionByRange("family", "g", "node").sortWithinPartitions("family", "g", "node")
-    tiles = materialize(
+    tiles = _store(
         placed.select("node", "g", F.floor(F.monotonically_increasing_id() / TILE_NODES).alias("tile")), "tiles"
     )
     met = mixed.join(tiles.select("node", "tile"), "node").groupBy("list", "tile").agg(F.max("outside").alias("outside"))
@@ -364,13 +374,13 @@ def _name_groups(texts: DataFrame, percent: int, sketch_size: int) -> DataFrame:
     distinct = sketched.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("hashes").alias("hashes")
     )
-    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    nodes = _store(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     postings = _postings(nodes, _cell_counts(nodes), similarity, sketch_size)
     centre = F.min(F.struct("place", "node")).alias("centre")
     lists = postings.groupBy("list").agg(F.count(F.lit(1)).alias("members"), centre).filter("members > 1")
     lists = lists.select("list", F.col("centre.node").alias("hub"), (F.col("members") > SHORT_LIST).alias("long"))
-    shared = materialize(postings.join(lists, "list"), "postings")
+    shared = _store(postings.join(lists, "list"), "postings")
     to_hub = shared.filter("node != hub")
     to_hub = to_hub.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
     links = _confirm(_judge_pairs(to_hub, nodes, percent, sketch_size), nodes, texts, percent)
@@ -389,7 +399,7 @@ def _name_groups(texts: DataFrame, percent: int, sketch_size: int) -> DataFrame:
     named = named.join(heads, "component").select(
         "digest", "first_id", F.col("first.first_id").alias("component_id"), (F.col("first.node") == F.col("node")).alias("head")
     )
-    named = materialize(named, "groups")
+    named = _store(named, "groups")
     for stored in (nodes, links, more):
         release(stored)
     return named
