@@ -16,6 +16,7 @@ by one task, and only pairs that pass leave it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import ceil, comb
 
 import numpy as np
@@ -39,6 +40,7 @@ ID_CELLS = 1 << 26
 BUCKET_BITS = 1 << 15  # of Spark's bitmap functions
 SHORT_LIST = 8
 TILE_NODES = 64
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def least_shared(similarity: float, size: int, chance: float = MISS_CHANCE) -> int:
@@ -207,13 +209,17 @@ def _with_hashes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _store(df: DataFrame, name: str) -> DataFrame:
-    """Stores a frame, then has Spark delete the shuffle files behind it.
+    """Stores a frame and has Spark delete the shuffle files behind it at once.
 
-    Spark does so only once the plan is collected as garbage, for which a driver with free memory sees no need.
+    By default they stay until the driver collects the plan as garbage, for which one with free memory sees no need.
     """
-    stored = materialize(df, name)
-    df.sparkSession._jvm.System.gc()
-    return stored
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(df, name)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
 
 
 def _id_cell() -> Column:
@@ -251,9 +257,13 @@ def _judge_pairs(pairs: DataFrame, nodes: DataFrame, percent: int, sketch_size:
     return held.mapInArrow(_judge_sketches(percent, sketch_size), JUDGED)
 
 
-def _confirm(judged: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The judged pairs whose full shingle sets are similar enough, stored."""
-    judged = _store(judged, "judged")
+def _confirm(parts: list[DataFrame], nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The judged pairs whose full shingle sets are similar enough, stored.
+
+    Every part moves sketches of its own, so each is stored before the next one begins.
+    """
+    parts = [_store(part, "judged") for part in parts]
+    judged = reduce(DataFrame.union, parts)
     undecided = judged.filter("not linked").select("a", "b").distinct()
     wanted = undecided.select(F.col("a").alias("node")).union(undecided.select("b")).distinct()
     wanted = nodes.join(wanted, "node", "left_semi").select("node", "digest", F.col("doc_id").alias("wanted_id"))
@@ -264,8 +274,8 @@ def _confirm(judged: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int
     exact = _with_hashes(undecided, sets).select("a", "b", "hashes_a", "hashes_b")
     links = judged.filter("linked").select("a", "b").union(exact.mapInArrow(_judge_sets(percent), "a long, b long"))
     links = _store(links, "links")
-    release(judged)
-    release(sets)
+    for stored in (*parts, sets):
+        release(stored)
     return links
 
 
@@ -383,12 +393,13 @@ def _name_groups(texts: DataFrame, percent: int, sketch_size: int) -> DataFrame:
     shared = _store(postings.join(lists, "list"), "postings")
     to_hub = shared.filter("node != hub")
     to_hub = to_hub.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-    links = _confirm(_judge_pairs(to_hub, nodes, percent, sketch_size), nodes, texts, percent)
+    links = _confirm([_judge_pairs(to_hub, nodes, percent, sketch_size)], nodes, texts, percent)
 
     own = _with_groups(shared, connected_components(links))
     apart = _pairs_between_groups(own.filter("not long"), similarity, sketch_size).join(to_hub, ["a", "b"], "left_anti")
-    judged = _judge_pairs(apart, nodes, percent, sketch_size)
-    more = _confirm(judged.union(_judge_long_lists(own.filter("long"), nodes, percent, sketch_size)), nodes, texts, percent)
+    in_short = _judge_pairs(apart, nodes, percent, sketch_size)
+    in_long = _judge_long_lists(own.filter("long"), nodes, percent, sketch_size)
+    more = _confirm([in_short, in_long], nodes, texts, percent)
     release(shared)
     groups = connected_components(links.union(more))
 
