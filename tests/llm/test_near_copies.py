@@ -93,7 +93,7 @@ def test_marked_ids_are_found_again(spark):
     texts = spark.createDataFrame([(i, "t") for i in range(-2000, 2000)] + [(None, "t")], "doc_id long, text string")
     wanted = [row for row in texts.select("doc_id").collect() if row.doc_id is None or row.doc_id % 7 == 0]
     marks = near_copies._mark_ids(spark.createDataFrame(wanted, "doc_id long"))
-    found = {row.doc_id for row in near_copies._with_marked_ids(texts, marks).collect()}
+    found = {row.doc_id for row in near_copies._with_marked_ids(texts, "doc_id", marks).collect()}
     assert {row.doc_id for row in wanted} <= found and len(found) < len(wanted) + 20
 
 

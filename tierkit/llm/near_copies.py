@@ -222,13 +222,13 @@ def _store(df: DataFrame, name: str) -> DataFrame:
         conf.set(SHUFFLE_CLEANUP, before)
 
 
-def _id_cell() -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.lit(ID_CELLS)) + 1
+def _id_cell(name: str) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(ID_CELLS)) + 1
 
 
 def _mark_ids(ids: DataFrame) -> np.ndarray:
     """A bit for each of a fixed number of cells, set where one of the ids falls."""
-    cell = ids.select(_id_cell().alias("cell"))
+    cell = ids.select(_id_cell(ids.columns[0]).alias("cell"))
     marks = cell.groupBy(F.bitmap_bucket_number("cell").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits")
     )
@@ -238,36 +238,41 @@ def _mark_ids(ids: DataFrame) -> np.ndarray:
     return table.reshape(-1)
 
 
-def _with_marked_ids(texts: DataFrame, marks: np.ndarray) -> DataFrame:
-    """The texts whose ids may be among the marked ones. Texts are neither shuffled nor joined for it."""
-    shared = texts.sparkSession.sparkContext.broadcast(marks)
+def _with_marked_ids(rows: DataFrame, name: str, marks: np.ndarray) -> DataFrame:
+    """The rows whose id, in the column of that name, may be among the marked ones; no row is shuffled or joined for it."""
+    shared = rows.sparkSession.sparkContext.broadcast(marks)
+    columns = rows.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cell = batch["cell"].to_numpy() - 1
             marked = shared.value[cell >> 3] >> (cell & 7).astype(np.uint8) & 1
-            yield batch.select(["doc_id", "text"]).filter(pa.array(marked > 0))
+            yield batch.select(columns).filter(pa.array(marked > 0))
 
-    return texts.select("doc_id", "text", _id_cell().alias("cell")).mapInArrow(run, texts.schema)
+    return rows.withColumn("cell", _id_cell(name)).mapInArrow(run, rows.schema)
 
 
 def _judge_pairs(pairs: DataFrame, nodes: DataFrame, percent: int, sketch_size: int) -> DataFrame:
-    """The pairs that may be similar by their sketches, and whether the sketches prove it (``linked``)."""
-    held = _with_hashes(pairs, nodes).select("a", "b", "n_a", "n_b", "hashes_a", "hashes_b")
-    return held.mapInArrow(_judge_sketches(percent, sketch_size), JUDGED)
+    """The pairs that may be similar by their sketches, and whether the sketches prove it (``linked``), stored."""
+    pairs = _store(pairs, "pairs")
+    paired = _with_marked_ids(_sketches(nodes), "node", _mark_ids(pairs.select("a").union(pairs.select("b"))))
+    held = _with_hashes(pairs, paired).select("a", "b", "n_a", "n_b", "hashes_a", "hashes_b")
+    judged = _store(held.mapInArrow(_judge_sketches(percent, sketch_size), JUDGED), "judged")
+    release(pairs)
+    return judged
 
 
-def _confirm(parts: list[DataFrame], nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The judged pairs whose full shingle sets are similar enough, stored.
+def _sketches(nodes: DataFrame) -> DataFrame:
+    return nodes.select("node", "n_shingles", "hashes")
 
-    Every part moves sketches of its own, so each is stored before the next one begins.
-    """
-    parts = [_store(part, "judged") for part in parts]
+
+def _confirm(parts: list[DataFrame], nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough, stored; the stored parts with judged pairs are deleted."""
     judged = reduce(DataFrame.union, parts)
     undecided = judged.filter("not linked").select("a", "b").distinct()
     wanted = undecided.select(F.col("a").alias("node")).union(undecided.select("b")).distinct()
     wanted = nodes.join(wanted, "node", "left_semi").select("node", "digest", F.col("doc_id").alias("wanted_id"))
-    again = _with_marked_ids(texts, _mark_ids(wanted.select(F.col("wanted_id").alias("doc_id"))))
+    again = _with_marked_ids(texts, "doc_id", _mark_ids(wanted.select(F.col("wanted_id").alias("doc_id"))))
     sets = again.mapInArrow(_describe_texts(0), f"{_described(texts)}, hashes binary")
     sets = sets.join(wanted.select("node", "digest"), "digest").groupBy("node")
     sets = _store(sets.agg(F.first("n_shingles").alias("n_shingles"), F.first("hashes").alias("hashes")), "sets")
@@ -353,7 +358,7 @@ def _compare_tiles(percent: int, sketch_size: int):
 
 
 def _judge_long_lists(own: DataFrame, nodes: DataFrame, percent: int, sketch_size: int) -> DataFrame:
-    """Pairs of long lists in different groups that may be similar, as ``_judge_pairs`` gives them.
+    """Pairs of long lists in different groups that may be similar, stored as ``_judge_pairs`` does.
 
     Nodes with the same least list and group are neighbours, so the many lists that a family of documents
     shares name few pairs of tiles. Tiles without nodes outside a list's central group are not compared with
@@ -369,11 +374,14 @@ def _judge_long_lists(own: DataFrame, nodes: DataFrame, percent: int, sketch_siz
     side = lambda name: met.select("list", F.col("tile").alias(f"tile_{name}"), F.col("outside").alias(f"outside_{name}"))
     pairs = side("a").join(side("b"), "list").filter("tile_a <= tile_b and (outside_a or outside_b)")
     pairs = pairs.select("tile_a", "tile_b").distinct()
-    members = tiles.join(nodes.select("node", "n_shingles", "hashes"), "node").groupBy("tile").agg(
+    placed = _with_marked_ids(_sketches(nodes), "node", _mark_ids(tiles.select("node")))
+    members = tiles.join(placed, "node").groupBy("tile").agg(
         F.collect_list(F.struct("node", "g", "n_shingles", "hashes")).alias("members")  # TILE_NODES at most
     )
     sent = pairs.withColumn("tile", F.explode(F.array_distinct(F.array("tile_a", "tile_b")))).join(members, "tile")
-    return sent.groupBy("tile_a", "tile_b").applyInArrow(_compare_tiles(percent, sketch_size), JUDGED)
+    judged = _store(sent.groupBy("tile_a", "tile_b").applyInArrow(_compare_tiles(percent, sketch_size), JUDGED), "judged")
+    release(tiles)
+    return judged
 
 
 def _name_groups(texts: DataFrame, percent: int, sketch_size: int) -> DataFrame:
