@@ -2,7 +2,9 @@
 
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tierkit.llm import near_copies
 from tierkit.llm.components import connected_components
@@ -123,3 +125,13 @@ def test_components(spark, shape):
     }[shape]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     assert found == {n: (n % 3 if shape == "rings" else 0) for n in {x for link in links for x in link}}
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    rows = spark.range(0, 60, 1, 1).select(F.expr("cast(repeat('x', 1000000) as binary)").alias("hashes"))
+    sizes = [r.size for r in near_copies._store(rows.mapInArrow(measure, "size long"), "sizes").collect()]
+    assert sum(sizes) >= 60_000_000 and max(sizes) <= near_copies.BATCH_BYTES + 2_000_000
