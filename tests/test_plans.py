@@ -81,3 +81,9 @@ def test_results_do_not_depend_on_the_session_zone(spark, tiny_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after
+
+
+def test_landed_forecasts_are_grouped_once(spark, tiny_dir):
+    from tierkit.plans import forecasts
+
+    assert "Exchange" not in plan_of(forecasts.forecast_landing(spark, tiny_dir))
