@@ -87,3 +87,23 @@ def test_landed_forecasts_are_grouped_once(spark, tiny_dir):
     from tierkit.plans import forecasts
 
     assert "Exchange" not in plan_of(forecasts.forecast_landing(spark, tiny_dir))
+
+
+def test_wide_stored_rows_stay_where_they_are(spark):
+    from tierkit.operators.merge import latest_stored_rows
+
+    path = new_work_dir(spark, "wide")
+    rows = [(1, 1, "a"), (1, 2, "b"), (2, 1, "c"), (2, 1, "c"), (None, 1, "d"), (None, 3, "e")]
+    spark.createDataFrame(rows, "k int, v int, wide string").repartition(3).write.parquet(path)
+    latest = latest_stored_rows(spark.read.parquet(path), ["k"], ["v"])
+    assert "hashpartitioning" not in plan_of(latest)
+    assert sorted(map(tuple, latest.collect()), key=str) == [(1, 2, "b"), (2, 1, "c"), (None, 3, "e")]
+
+
+def test_rows_of_one_partition_are_written_in_place(spark):
+    from tierkit.operators.merge import append_rows
+
+    path = new_work_dir(spark, "month")
+    append_rows(spark.range(0, 40, 1, 4).withColumn("month", F.lit("2025-01-01")), path, ["month"], one_partition=True)
+    stored = spark.read.parquet(path)
+    assert stored.count() == 40 and len(stored.inputFiles()) == 4
