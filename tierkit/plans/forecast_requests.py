@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierkit.functions.times import local_timestamp_literal
-from tierkit.operators.merge import latest_per_key
+from tierkit.operators.merge import latest_stored_rows
 from tierkit.plans.api import FETCH_POLICY
 from tierkit.plans.forecasts import OBJECT_COLUMNS, SNAPSHOT_RUN_TIME
 from tierkit.sources.http import Transport, adding_params, fetch, keyed_requests
@@ -44,8 +44,11 @@ def forecast_coverage(answers: DataFrame) -> DataFrame:
 
 
 def recorded_forecast_server(records: DataFrame, now: dt.datetime, token: str) -> Transport:
-    """A stand-in for the forecast API: a city's newest object landed by ``now``, 404 without one, 401 without the token."""
-    known = latest_per_key(
+    """A stand-in for the forecast API: a city's newest object landed by ``now``, 404 without one, 401 without the token.
+
+    ``records`` is read from Parquet files.
+    """
+    known = latest_stored_rows(
         records.filter(F.col("landed_at") <= local_timestamp_literal(now)), ["id"], ["landed_at", "file_path"]
     )
     body = F.to_json(F.struct(*OBJECT_COLUMNS), {"timestampNTZFormat": JSON_TIME_FORMAT})
