@@ -135,3 +135,10 @@ def test_long_texts_reach_python_in_small_batches(spark):
     rows = spark.range(0, 60, 1, 1).select(F.expr("cast(repeat('x', 1000000) as binary)").alias("hashes"))
     sizes = [r.size for r in near_copies._store(rows.mapInArrow(measure, "size long"), "sizes").collect()]
     assert sum(sizes) >= 60_000_000 and max(sizes) <= near_copies.BATCH_BYTES + 2_000_000
+
+
+def test_central_documents_meet_each_member_once_and_only_sizes_that_can_match(spark):
+    rows = [(1, 10, 100, 10, 100), (1, 11, 90, 10, 100), (2, 10, 100, 11, 90), (2, 12, 80, 11, 90), (3, 13, 20, 10, 100)]
+    shared = spark.createDataFrame(rows, "list long, node long, n int, hub long, hub_n int")
+    pairs = near_copies._pairs_with_hubs(shared, 0.75)
+    assert sorted(map(tuple, pairs.collect())) == [(11, 10), (12, 11)]
