@@ -3,8 +3,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from oracle import assert_matches_sql, normalized
+from tierkit.operators import flatten
 from tierkit.plans import weather
 from tierkit.session import new_work_dir
+from tierkit.streaming.forecasts import FORECAST_SCHEMA
 
 HOUR = "id long, date timestamp_ntz, dt_extract timestamp_ntz, temperature long, precipitation double, wind_velocity double"
 
@@ -58,3 +60,17 @@ def test_drift_of_made_up_forecasts(spark):
     assert sorted(map(tuple, weather.drift_by_lead(frame).collect())) == [
         (-1, 1, None, None, 2.0), (6, 1, 3.0, 3.0, None), (11, 1, -2.0, 2.0, 0.5),
     ]
+
+
+def test_larger_inputs_are_dealt_to_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(flatten, "OBJECTS_PER_TASK", 10)
+    hourly = spark.range(50).select(F.col("id"), F.current_date().alias("date"))
+    counts = [flatten.spread_hours(hourly, n).select(F.spark_partition_id().alias("p")).distinct().count() for n in (5, 300)]
+    assert counts[0] == 1 and counts[1] > 15
+
+
+def test_extraction_time_is_read_once_an_object(spark):
+    schema = f"{FORECAST_SCHEMA}, file_path string"
+    plan = flatten.flatten_forecast(spark.createDataFrame([], schema))._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract" in plan.split("Generate", 1)[1]
+    assert "regexp_extract" not in plan.split("Generate", 1)[0]
