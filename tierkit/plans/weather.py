@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierkit.operators.flatten import flatten_forecast
+from tierkit.operators.flatten import flatten_forecast, spread_hours
 from tierkit.operators.merge import upsert_newest
 from tierkit.plans.cities import CITY_LIST_REFRESH_SQL, city_list_refresh
 from tierkit.plans.forecasts import CURRENT_SQL, FLATTEN_SQL, forecast_current_by_hour, forecast_objects
@@ -102,7 +102,8 @@ def drift_by_lead(entries: DataFrame) -> DataFrame:
 
 def forecast_drift_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast errors by lead time, over all stored forecasts."""
-    return drift_by_lead(flatten_forecast(forecast_objects(spark, data_dir), extra=["landed_at"]))
+    objects = forecast_objects(spark, data_dir)
+    return drift_by_lead(spread_hours(flatten_forecast(objects, extra=["landed_at"]), objects.count()))
 
 
 FORECAST_DRIFT_BY_LEAD_SQL = f"""
