@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -142,3 +143,13 @@ def test_central_documents_meet_each_member_once_and_only_sizes_that_can_match(s
     shared = spark.createDataFrame(rows, "list long, node long, n int, hub long, hub_n int")
     pairs = near_copies._pairs_with_hubs(shared, 0.75)
     assert sorted(map(tuple, pairs.collect())) == [(11, 10), (12, 11)]
+
+
+def test_sketches_keep_order_in_six_bytes_a_hash():
+    from tierkit.llm.near_copies import _pack, _unpack
+
+    hashes = np.unique(np.random.default_rng(5).integers(0, 2**64 - 1, 512, np.uint64))
+    packed = _pack(hashes)
+    assert len(packed) == 6 * len(hashes)
+    assert (_unpack(packed) == hashes >> np.uint64(16)).all() and (np.diff(_unpack(packed).astype(np.int64)) > 0).all()
+    assert not len(_unpack(_pack(hashes[:0])))
