@@ -100,6 +100,15 @@ def test_marked_ids_are_found_again(spark):
     assert {row.doc_id for row in wanted} <= found and len(found) < len(wanted) + 20
 
 
+def test_ids_are_looked_up_without_python(spark):
+    """Python steps that follow each other in one task hold a worker each."""
+    rows = spark.createDataFrame([(1, "t"), (2, "t")], "doc_id long, text string").select("doc_id", "text")
+    found = near_copies._with_marked_ids(rows, "doc_id", near_copies._mark_ids(rows.select("doc_id")))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "InArrow" not in plan and "Python" not in plan and "BroadcastHashJoin" in plan
+    assert sorted(row.doc_id for row in found.collect()) == [1, 2]
+
+
 def test_one_row_of_each_group_stays(spark):
     text = "a b c d e f g h"
     rows = [(4, text, 1), (2, text, 2), (2, text, 3), (2, "x y", 4), (None, "z", 5), (None, "z", 6), (7, None, 7), (7, None, 8)]
